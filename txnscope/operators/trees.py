@@ -140,28 +140,41 @@ def model_inputs(model: ScoringModel, df: DataFrame, keep: list[str]) -> DataFra
     return df.select(*keep, *[exprs[f].alias(f) for f in model.feature_names])
 
 
-def tree_expression(tree: dict[int, Node], node_id: int = 0) -> Column:
-    """Leaf value reached from ``node_id``: left when the input is strictly below the split,
-    the missing child when it is null or NaN."""
+def sql_double(v: float) -> str:
+    """A SQL double literal that round-trips ``v`` exactly."""
+    return f"{float(v)!r}D" if v >= 0 else f"({float(v)!r}D)"
+
+
+def tree_sql(tree: dict[int, Node], node_id: int = 0) -> str:
+    """SQL text of the leaf value reached from ``node_id``: left when the input is strictly
+    below the split, the missing child when it is null or NaN."""
     n = tree[node_id]
     if n.is_leaf:
-        return F.lit(n.leaf_value)
-    x = F.nanvl(F.col(n.feature), F.lit(None).cast("double"))
-    goes_left = F.coalesce(x < F.lit(n.split), F.lit(n.missing == n.left))
-    return F.when(goes_left, tree_expression(tree, n.left)).otherwise(tree_expression(tree, n.right))
+        return sql_double(n.leaf_value)
+    x = f"nanvl(`{n.feature}`, CAST(NULL AS DOUBLE))"
+    goes_left = f"coalesce({x} < {sql_double(n.split)}, {'true' if n.missing == n.left else 'false'})"
+    return f"CASE WHEN {goes_left} THEN {tree_sql(tree, n.left)} ELSE {tree_sql(tree, n.right)} END"
 
 
-def margin_column(model: ScoringModel) -> Column:
-    """Log-odds over input columns named as in ``feature_names``."""
+def tree_expression(tree: dict[int, Node]) -> Column:
+    return F.expr(tree_sql(tree))
+
+
+def margin_sql(model: ScoringModel) -> str:
+    """Log-odds as SQL text over input columns named as in ``feature_names``.
+
+    Parsing one text is far cheaper than building thousands of Column objects
+    one call at a time; Catalyst sees the same expression tree either way.
+    """
     if model.is_tree:
-        total = F.lit(model.base_margin)
-        for t in model.trees:
-            total = total + tree_expression(t)
-        return total
-    total = F.lit(model.intercept)
-    for f in model.feature_names:
-        total = total + F.lit(model.coefficients.get(f, 0.0)) * F.col(f)
-    return total
+        terms = [sql_double(model.base_margin), *[tree_sql(t) for t in model.trees]]
+    else:
+        terms = [sql_double(model.intercept), *[f"{sql_double(model.coefficients.get(f, 0.0))} * `{f}`" for f in model.feature_names]]
+    return " + ".join(terms)
+
+
+def margin_column(model: ScoringModel) -> Column:
+    return F.expr(margin_sql(model))
 
 
 def sigmoid(margin: Column) -> Column:
