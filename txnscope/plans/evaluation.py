@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnscope.operators import metrics, policies
-from txnscope.sources.tables import labelled_rows, logged_models, pairs_for, read_score_log, evaluation_pairs
+from txnscope.sources.tables import (
+    EVALUATION_PAIRS_SQL,
+    LABELLED_ROWS_SQL,
+    evaluation_pairs,
+    labelled_rows,
+    logged_models,
+    pairs_for,
+    read_score_log,
+    with_ctes,
+)
 
 M = ["model_name"]
 
@@ -142,3 +151,70 @@ def select_champion(spark: SparkSession, base: str, candidates: tuple[str, ...]
     return d.select(
         "model_name", "ap", "eligible", "best_threshold", F.coalesce(rank_key == winner, F.lit(False)).alias("is_champion")
     )
+
+
+# Reference SQL (DuckDB) for the precision-recall curve of every model, as CTEs.
+CURVE_SQL = (
+    "counts AS (SELECT model_name, score AS threshold, count(*) FILTER (WHERE label = 1) AS pos, "
+    "count(*) FILTER (WHERE label <> 1) AS neg FROM pairs GROUP BY model_name, score), "
+    "cum AS (SELECT model_name, threshold, pos, "
+    "CAST(sum(pos) OVER (PARTITION BY model_name ORDER BY threshold DESC) AS BIGINT) AS tp, "
+    "CAST(sum(neg) OVER (PARTITION BY model_name ORDER BY threshold DESC) AS BIGINT) AS fp, "
+    "CAST(sum(pos) OVER (PARTITION BY model_name) AS BIGINT) AS n_pos, "
+    "CAST(sum(neg) OVER (PARTITION BY model_name) AS BIGINT) AS n_neg FROM counts), "
+    "curve0 AS (SELECT model_name, threshold, tp, fp, n_pos - tp AS fn, n_neg - fp AS tn, "
+    "CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision, "
+    "CASE WHEN n_pos = 0 THEN 0.0 ELSE tp / n_pos END AS recall, pos, n_pos, n_neg FROM cum), "
+    "curve AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM curve0), "
+    "best AS (SELECT model_name, arg_min(threshold, (-f1, threshold)) AS best_threshold, max(f1) AS best_f1 FROM curve GROUP BY model_name), "
+    "conf AS (SELECT model_name, count(*) AS n, count(*) FILTER (WHERE label = 1) AS n_positives, "
+    "count(*) FILTER (WHERE label <> 1 AND score < 0.5) AS tn, count(*) FILTER (WHERE label <> 1 AND score >= 0.5) AS fp, "
+    "count(*) FILTER (WHERE label = 1 AND score < 0.5) AS fn, count(*) FILTER (WHERE label = 1 AND score >= 0.5) AS tp "
+    "FROM pairs GROUP BY model_name)"
+)
+_BASE = (LABELLED_ROWS_SQL, EVALUATION_PAIRS_SQL, CURVE_SQL)
+
+EVALUATION_PAIRS_QUERY_SQL = with_ctes(LABELLED_ROWS_SQL, EVALUATION_PAIRS_SQL, final="SELECT model_name, txn_id, label, score FROM pairs")
+THRESHOLD_CURVE_SQL = with_ctes(*_BASE, final="SELECT model_name, threshold, tp, fp, fn, tn, precision, recall, f1 FROM curve")
+AVERAGE_PRECISION_SQL = with_ctes(
+    *_BASE,
+    final="SELECT c.model_name, c.n, c.n_positives, a.ap FROM conf c LEFT JOIN "
+    "(SELECT model_name, CASE WHEN max(n_pos) = 0 THEN NULL ELSE sum(pos * precision) / max(n_pos) END AS ap FROM curve GROUP BY model_name) a USING (model_name)",
+)
+CONFUSION_COUNTS_SQL = with_ctes(*_BASE, final="SELECT model_name, tn, fp, fn, tp FROM conf")
+F1_AT_THRESHOLD_SQL = with_ctes(*_BASE, final="SELECT model_name, CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1 FROM conf")
+ERROR_RATES_SQL = with_ctes(
+    *_BASE,
+    final="SELECT model_name, CASE WHEN fp + tn = 0 THEN NULL ELSE 100.0 * fp / (fp + tn) END AS fpr_pct, "
+    "CASE WHEN tp + fn = 0 THEN NULL ELSE 100.0 * tp / (tp + fn) END AS tpr_pct FROM conf",
+)
+RECALL_AT_PRECISION_SQL = with_ctes(
+    *_BASE, final="SELECT model_name, 0.8::DOUBLE AS min_precision, greatest(coalesce(max(recall) FILTER (WHERE precision >= 0.8), 0.0), 0.0) AS recall FROM curve GROUP BY model_name"
+)
+EVALUATE_SCORES_SQL = with_ctes(
+    *_BASE,
+    final="SELECT c.model_name, c.n, c.n_positives, a.ap, b.best_f1, b.best_threshold, "
+    "CASE WHEN 2 * c.tp + c.fp + c.fn = 0 THEN 0.0 ELSE 2 * c.tp / (2 * c.tp + c.fp + c.fn) END AS f1_at_05, r.recall_at_p80, c.tn, c.fp, c.fn, c.tp "
+    "FROM conf c LEFT JOIN (SELECT model_name, CASE WHEN max(n_pos) = 0 THEN NULL ELSE sum(pos * precision) / max(n_pos) END AS ap FROM curve GROUP BY model_name) a USING (model_name) "
+    "LEFT JOIN best b USING (model_name) "
+    "LEFT JOIN (SELECT model_name, coalesce(max(recall) FILTER (WHERE precision >= 0.8), 0.0) AS recall_at_p80 FROM curve GROUP BY model_name) r USING (model_name)",
+)
+BEST_F1_THRESHOLD_SQL = with_ctes(*_BASE, final="SELECT model_name, best_threshold AS threshold, best_f1 AS f1 FROM best")
+CURVES_BY_MODEL_SQL = with_ctes(
+    *_BASE, final="SELECT c.model_name, c.threshold, c.precision, c.recall, c.f1, c.threshold = b.best_threshold AS is_best FROM curve c JOIN best b USING (model_name)"
+)
+PRECISION_FLOOR_THRESHOLD_SQL = with_ctes(
+    *_BASE,
+    final="SELECT m.model_name, f.min_precision, h.recall IS NOT NULL AS achieved, coalesce(h.threshold, 0.5) AS threshold, h.recall "
+    "FROM (SELECT DISTINCT model_name FROM curve) m CROSS JOIN (VALUES (0.8::DOUBLE), (0.9::DOUBLE)) f(min_precision) "
+    "LEFT JOIN (SELECT c.model_name, f2.fl, arg_min(c.threshold, (-c.recall, c.threshold)) AS threshold, max(c.recall) AS recall "
+    "FROM curve c JOIN (VALUES (0.8::DOUBLE), (0.9::DOUBLE)) f2(fl) ON c.precision >= f2.fl GROUP BY c.model_name, f2.fl) h "
+    "ON h.model_name = m.model_name AND h.fl = f.min_precision",
+)
+FLAG_AT_THRESHOLD_SQL = with_ctes(LABELLED_ROWS_SQL, EVALUATION_PAIRS_SQL, final="SELECT model_name, txn_id, CAST(score >= 0.5 AS INTEGER) AS flag FROM pairs")
+EVALUATE_THRESHOLD_SQL = with_ctes(
+    *_BASE,
+    final="SELECT model_name, 0.5::DOUBLE AS threshold, round(p, 4) AS precision, round(r, 4) AS recall, "
+    "round(CASE WHEN p + r = 0 THEN 0.0 ELSE 2 * p * r / (p + r) END, 4) AS f1, round(500.0 * fn + 25.0 * fp, 2)::DOUBLE AS total_cost, tp, fp, tn, fn "
+    "FROM (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p, CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r FROM conf)",
+)

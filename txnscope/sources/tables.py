@@ -106,3 +106,30 @@ def pairs_for(spark: SparkSession, base: str) -> DataFrame:
 def logged_models(spark: SparkSession, base: str) -> DataFrame:
     """Every model name in the score log, so models without usable pairs still get a row."""
     return read_score_log(spark, base).select("model_name").distinct()
+
+
+def present_sql(c: str) -> str:
+    """DuckDB test that a double is neither null nor NaN (finite or infinite; robust to NaN statistics)."""
+    return f"({c} IS NOT NULL AND (isfinite({c}) OR isinf({c})))"
+
+
+# Reference SQL (DuckDB) for the cleaned labelled rows, as a CTE over the view card_txns.
+LABELLED_ROWS_SQL = (
+    "labelled AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY txn_id) AS _rn FROM card_txns) t "
+    "WHERE _rn = 1 AND Class IN (0, 1) AND "
+    + " AND ".join(present_sql(c) for c in ["Time", "Amount", *COMPONENTS])
+    + ")"
+)
+
+# Reference SQL (DuckDB) for the evaluation pairs, as a CTE that needs LABELLED_ROWS_SQL.
+EVALUATION_PAIRS_SQL = (
+    "pairs AS (SELECT model_name, txn_id, label, score FROM ("
+    "SELECT s.model_name, s.txn_id, l.Class AS label, s.score, "
+    "row_number() OVER (PARTITION BY s.model_name, s.txn_id ORDER BY s.scored_at DESC, s.log_id DESC) AS rn "
+    "FROM score_log s JOIN labelled l ON s.txn_id = l.txn_id) x "
+    "WHERE rn = 1 AND " + present_sql("score") + ")"
+)
+
+
+def with_ctes(*ctes: str, final: str) -> str:
+    return "WITH " + ",\n".join(ctes) + "\n" + final
