@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnscope.operators import metrics, policies
+from txnscope.sources import sinks
+from txnscope.sources.storage import run_dir
 from txnscope.sources.tables import (
     EVALUATION_PAIRS_SQL,
     LABELLED_ROWS_SQL,
@@ -107,7 +109,10 @@ def evaluate_threshold(spark: SparkSession, base: str, threshold: float = 0.5) -
 
 
 def compare_policies(spark: SparkSession, base: str) -> DataFrame:
-    return policies.compare_policies(pairs_for(spark, base), M)
+    """The five alert policies of every logged model, written as the run's policy table."""
+    table = policies.compare_policies(pairs_for(spark, base), M)
+    out = sinks.write_parquet(table, f"{run_dir(spark, 'compare_policies')}/policy_table")
+    return spark.read.parquet(out)
 
 
 def flag_at_threshold(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:

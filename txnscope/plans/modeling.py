@@ -128,7 +128,9 @@ def cheapest_alert_threshold(spark: SparkSession, base: str) -> DataFrame:
     split, train, test = _split(rows)
     m = fit_logistic_model(train)
     pairs = scored_pairs(m, test, "logistic")
-    table = PL.compare_policies(pairs, ["model"]).drop("model")
+    table = PL.compare_policies(pairs, ["model"]).select(
+        "policy", "threshold", "precision", "recall", "f1", "total_cost", "tp", "fp", "fn", "tn"
+    )
     out = sinks.write_parquet(table, f"{run_dir(spark, 'cheapest_alert_threshold')}/policy_table")
     split.unpersist()
     return spark.read.parquet(out)
