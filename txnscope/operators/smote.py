@@ -1,11 +1,20 @@
-"""SMOTE oversampling with an exact, blocked k-nearest-neighbour search.
-
-Positives are numbered in seeded-hash order and cut into blocks of at most
-``block_rows``.  Every (query block, candidate block) pair is one cogroup
-task that keeps only each query's k best candidates, so no task holds more
-than two blocks and no all-pairs table is ever materialised; a final
-per-query top-k merges the blocks.  Synthetic rows are generated by
-``spark.range`` with hashed choices and interpolated in the JVM.
+"""SMOTE oversampling with an exact or an approximate k-nearest-neighbour search.
+
+Exact search: positives are numbered in seeded-hash order and cut into blocks
+of at most ``block_rows``.  Every (query block, candidate block) pair is one
+cogroup task that keeps only each query's k best candidates, so no task holds
+more than two blocks and no all-pairs table is ever materialised; a final
+per-query top-k merges the blocks.  The work is quadratic in the positives.
+
+Approximate search, for minorities too large for that: positives are ordered
+along a few seeded random projections and cut into consecutive blocks of
+``block_rows`` (once aligned, once shifted by half a block); each block is
+searched exactly and the candidates of all blockings are merged per query.
+Work grows linearly with the positives and no block exceeds ``block_rows``,
+even when many rows share one vector.
+
+Synthetic rows are generated by ``spark.range`` with hashed choices and
+interpolated in the JVM.
 """
 
 from __future__ import annotations
@@ -17,12 +26,34 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscope.operators.ordering import rank_by_hash
+from txnscope.operators.ordering import rank_by_hash, running_totals
 from txnscope.operators.shipping import ship_by_value
+from txnscope.sources.storage import shared_root
 
 ship_by_value(__name__)
 
 BLOCK_ROWS = 4096
+PROJECTIONS = 4
+
+
+def block_topk(q: pd.DataFrame, c: pd.DataFrame, inputs: list[str], id_col: str, k: int) -> pd.DataFrame:
+    """The k nearest candidate rows of every query row (self excluded), exact distances."""
+    if q.empty or c.empty:
+        return pd.DataFrame({"q": pd.Series(dtype="int64"), "nb": pd.Series(dtype="int64"), "dist": pd.Series(dtype="float64")})
+    xq = q[inputs].to_numpy(dtype=float)
+    xc = c[inputs].to_numpy(dtype=float)
+    d2 = (xq * xq).sum(1)[:, None] + (xc * xc).sum(1)[None, :] - 2.0 * xq @ xc.T
+    qid = q[id_col].to_numpy()
+    cid = c[id_col].to_numpy()
+    d2[qid[:, None] == cid[None, :]] = np.inf
+    m = min(k, xc.shape[0])
+    part = np.argpartition(d2, m - 1, axis=1)[:, :m] if m < xc.shape[0] else np.tile(np.arange(xc.shape[0]), (len(qid), 1))
+    rows = np.repeat(np.arange(len(qid)), part.shape[1])
+    cols = part.ravel()
+    keep = np.isfinite(d2[rows, cols])
+    rows, cols = rows[keep], cols[keep]
+    exact = np.sqrt(((xq[rows] - xc[cols]) ** 2).sum(1))
+    return pd.DataFrame({"q": qid[rows], "nb": cid[cols], "dist": exact})
 
 
 def nearest_neighbours(pos: DataFrame, inputs: list[str], k: int, id_col: str, n_pos: int, seed: int = 42, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -34,28 +65,47 @@ def nearest_neighbours(pos: DataFrame, inputs: list[str], k: int, id_col: str, n
     cands = idx.select(F.explode(blocks).alias("qb"), F.col("_blk").alias("cb"), id_col, *inputs)
 
     def topk(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or c.empty:
-            return pd.DataFrame({"q": pd.Series(dtype="int64"), "nb": pd.Series(dtype="int64"), "dist": pd.Series(dtype="float64")})
-        xq = q[inputs].to_numpy(dtype=float)
-        xc = c[inputs].to_numpy(dtype=float)
-        d2 = (xq * xq).sum(1)[:, None] + (xc * xc).sum(1)[None, :] - 2.0 * xq @ xc.T
-        qid = q[id_col].to_numpy()
-        cid = c[id_col].to_numpy()
-        d2[qid[:, None] == cid[None, :]] = np.inf
-        m = min(k, xc.shape[0])
-        part = np.argpartition(d2, m - 1, axis=1)[:, :m] if m < xc.shape[0] else np.tile(np.arange(xc.shape[0]), (len(qid), 1))
-        rows = np.repeat(np.arange(len(qid)), part.shape[1])
-        cols = part.ravel()
-        keep = np.isfinite(d2[rows, cols])
-        rows, cols = rows[keep], cols[keep]
-        exact = np.sqrt(((xq[rows] - xc[cols]) ** 2).sum(1))
-        return pd.DataFrame({"q": qid[rows], "nb": cid[cols], "dist": exact})
+        return block_topk(q, c, inputs, id_col, k)
 
     found = queries.groupBy("qb", "cb").cogroup(cands.groupBy("qb", "cb")).applyInPandas(topk, "q long, nb long, dist double")
     w = Window.partitionBy("q").orderBy("dist", "nb")
     return found.withColumn("nn_rank", F.row_number().over(w)).where(F.col("nn_rank") <= k)
 
 
+def approximate_neighbours(
+    pos: DataFrame, inputs: list[str], k: int, id_col: str, seed: int = 42, block_rows: int = BLOCK_ROWS, projections: int = PROJECTIONS
+) -> DataFrame:
+    """(query id, neighbour id, distance, nn_rank 1..k) from random-projection blocks.
+
+    Each projection direction is a seeded Gaussian vector; a hashed jitter far
+    below the projection's resolution breaks ties, so equal vectors still
+    spread over consecutive blocks.  Positions along each projection come
+    from distributed running totals, never from a single-task window.
+    """
+    rng = np.random.default_rng(seed)
+    dirs = rng.standard_normal((projections, len(inputs)))
+    jitter = F.pmod(F.xxhash64(F.lit(seed), F.lit("knn-jitter"), F.col(id_col)), F.lit(1 << 30)).cast("double") / float(1 << 30)
+    keys = [
+        F.struct(F.lit(i).alias("proj"), (sum(F.col(c) * F.lit(float(w)) for c, w in zip(inputs, d)) + jitter * F.lit(1e-9)).alias("key"))
+        for i, d in enumerate(dirs)
+    ]
+    along = pos.select(id_col, *inputs, F.explode(F.array(*keys)).alias("_p")).select(id_col, *inputs, "_p.proj", "_p.key", F.lit(1).alias("one"))
+    placed = running_totals(along, ["proj"], "key", ["one"], rows_per_bucket=max(block_rows * 64, 1 << 16))
+    half = block_rows // 2
+    shifts = F.array(F.lit(0), F.lit(half))
+    blocks = placed.select(id_col, *inputs, "proj", F.explode(shifts).alias("shift"), F.col("cum_one").alias("_pos")).withColumn(
+        "blk", F.floor((F.col("_pos") - 1 + F.col("shift")) / F.lit(block_rows))
+    )
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        return block_topk(pdf, pdf, inputs, id_col, k)
+
+    found = blocks.select("proj", "shift", "blk", id_col, *inputs).groupBy("proj", "shift", "blk").applyInPandas(search, "q long, nb long, dist double")
+    best = found.groupBy("q", "nb").agg(F.min("dist").alias("dist"))
+    w = Window.partitionBy("q").orderBy("dist", "nb")
+    return best.withColumn("nn_rank", F.row_number().over(w)).where(F.col("nn_rank") <= k)
+
+
 def smote(
     rows: DataFrame,
     inputs: list[str],
@@ -65,8 +115,13 @@ def smote(
     id_col: str = "row_id",
     label: str = "Class",
     block_rows: int = BLOCK_ROWS,
+    approximate: bool = False,
 ) -> DataFrame:
-    """Input rows (is_synthetic false) plus floor(ratio × n_neg − n_pos) interpolated positives."""
+    """Input rows (is_synthetic false) plus floor(ratio × n_neg − n_pos) interpolated positives.
+
+    ``approximate`` picks the random-projection neighbour search instead of
+    the exact one.
+    """
     stats = rows.agg(
         F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n"), F.max(id_col).alias("top")
     ).first()
@@ -76,8 +131,14 @@ def smote(
         raise ValueError(f"positives already reach {ratio} of negatives")
     if n_pos <= k:
         raise ValueError(f"SMOTE needs more than k={k} positives, found {n_pos}")
-    pos = rows.where(F.col(label) == 1).select(id_col, *inputs)
-    nn = nearest_neighbours(pos, inputs, k, id_col, n_pos, seed, block_rows)
+    # The positives feed the neighbour search, the base rows and the partners;
+    # one reliable checkpoint in the shared folder cuts that lineage once.
+    shared_root(rows.sparkSession)
+    pos = rows.where(F.col(label) == 1).select(id_col, *inputs).checkpoint()
+    if approximate:
+        nn = approximate_neighbours(pos, inputs, k, id_col, seed, block_rows)
+    else:
+        nn = nearest_neighbours(pos, inputs, k, id_col, n_pos, seed, block_rows)
     numbered = rank_by_hash(pos, [], seed, "smote-base", id_col, n_pos).withColumn("_i", F.col("rank") - 1).drop("rank")
     pick = F.pmod(F.xxhash64(F.lit(seed), F.lit("smote-pick"), F.col("id")), F.lit(n_pos * k))
     gap = F.pmod(F.xxhash64(F.lit(seed), F.lit("smote-gap"), F.col("id")), F.lit(1 << 53)).cast("double") / float(1 << 53)

@@ -147,13 +147,20 @@ def sql_double(v: float) -> str:
 
 def tree_sql(tree: dict[int, Node], node_id: int = 0) -> str:
     """SQL text of the leaf value reached from ``node_id``: left when the input is strictly
-    below the split, the missing child when it is null or NaN."""
+    below the split, the missing child when it is null or NaN.
+
+    A null comparison falls to ELSE and NaN compares above every split, so a
+    node whose missing child is the right one needs no extra test; one whose
+    missing child is the left one tests the right branch and excludes NaN.
+    """
     n = tree[node_id]
     if n.is_leaf:
         return sql_double(n.leaf_value)
-    x = f"nanvl(`{n.feature}`, CAST(NULL AS DOUBLE))"
-    goes_left = f"coalesce({x} < {sql_double(n.split)}, {'true' if n.missing == n.left else 'false'})"
-    return f"CASE WHEN {goes_left} THEN {tree_sql(tree, n.left)} ELSE {tree_sql(tree, n.right)} END"
+    x, s = f"`{n.feature}`", sql_double(n.split)
+    left, right = tree_sql(tree, n.left), tree_sql(tree, n.right)
+    if n.missing == n.right:
+        return f"CASE WHEN {x} < {s} THEN {left} ELSE {right} END"
+    return f"CASE WHEN {x} >= {s} AND NOT isnan({x}) THEN {right} ELSE {left} END"
 
 
 def tree_expression(tree: dict[int, Node]) -> Column:
