@@ -37,23 +37,35 @@ PROJECTIONS = 4
 
 
 def block_topk(q: pd.DataFrame, c: pd.DataFrame, inputs: list[str], id_col: str, k: int) -> pd.DataFrame:
-    """The k nearest candidate rows of every query row (self excluded), exact distances."""
+    """The k nearest candidate rows of every query row (self excluded), ties by smaller id.
+
+    The expanded form |x|² + |y|² − 2x·y finds, per query, every candidate
+    within rounding distance of its k-th smallest value; those few get exact
+    distances and are ordered by (distance, id), so equal points are chosen
+    the same way in every block.
+    """
+    empty = pd.DataFrame({"q": pd.Series(dtype="int64"), "nb": pd.Series(dtype="int64"), "dist": pd.Series(dtype="float64")})
     if q.empty or c.empty:
-        return pd.DataFrame({"q": pd.Series(dtype="int64"), "nb": pd.Series(dtype="int64"), "dist": pd.Series(dtype="float64")})
+        return empty
     xq = q[inputs].to_numpy(dtype=float)
     xc = c[inputs].to_numpy(dtype=float)
-    d2 = (xq * xq).sum(1)[:, None] + (xc * xc).sum(1)[None, :] - 2.0 * xq @ xc.T
+    sq, sc = (xq * xq).sum(1), (xc * xc).sum(1)
+    d2 = sq[:, None] + sc[None, :] - 2.0 * xq @ xc.T
     qid = q[id_col].to_numpy()
     cid = c[id_col].to_numpy()
     d2[qid[:, None] == cid[None, :]] = np.inf
     m = min(k, xc.shape[0])
-    part = np.argpartition(d2, m - 1, axis=1)[:, :m] if m < xc.shape[0] else np.tile(np.arange(xc.shape[0]), (len(qid), 1))
-    rows = np.repeat(np.arange(len(qid)), part.shape[1])
-    cols = part.ravel()
-    keep = np.isfinite(d2[rows, cols])
-    rows, cols = rows[keep], cols[keep]
+    kth = np.partition(d2, m - 1, axis=1)[:, m - 1]
+    slack = 1e-9 * (sq[:, None] + sc[None, :] + 1.0)
+    rows, cols = np.nonzero((d2 <= kth[:, None] + slack) & np.isfinite(d2))
+    if rows.size == 0:
+        return empty
     exact = np.sqrt(((xq[rows] - xc[cols]) ** 2).sum(1))
-    return pd.DataFrame({"q": qid[rows], "nb": cid[cols], "dist": exact})
+    order = np.lexsort((cid[cols], exact, rows))
+    rows, cols, exact = rows[order], cols[order], exact[order]
+    first = np.searchsorted(rows, rows, side="left")
+    keep = (np.arange(rows.size) - first) < m
+    return pd.DataFrame({"q": qid[rows[keep]], "nb": cid[cols[keep]], "dist": exact[keep]})
 
 
 def nearest_neighbours(pos: DataFrame, inputs: list[str], k: int, id_col: str, n_pos: int, seed: int = 42, block_rows: int = BLOCK_ROWS) -> DataFrame:
