@@ -34,8 +34,10 @@ def test_split_has_exact_quotas_and_is_deterministic(rows):
     got = {r[0]: r[1] for r in a.where(F.col("split") == "test").groupBy("Class").count().collect()}
     assert got == quotas
     assert sum(quotas.values()) == -(-sum(counts.values()) * 2 // 10)
-    key = lambda df: sorted((r["row_id"], r["split"]) for r in df.select("row_id", "split").collect())
-    assert key(a) == key(b)
+    def assignment(df):
+        return sorted((r["row_id"], r["split"]) for r in df.select("row_id", "split").collect())
+
+    assert assignment(a) == assignment(b)
 
 
 def test_folds_cover_every_row_once_and_balance_classes(rows):

@@ -15,7 +15,7 @@ from txnscope.operators import profile as P
 from txnscope.operators import trees as TR
 from txnscope.operators import treeshap as TS
 from txnscope.plans import evaluation as EV
-from txnscope.plans.explaining import flagged_cases_from
+from txnscope.plans.explaining import flagged_cases_from, global_importance_from
 from txnscope.plans.scoring import tree_importance
 from txnscope.plans.triage import prediction_records, score_transactions_from, triage_table_from
 from txnscope.schema import RAW_INPUTS
@@ -93,18 +93,7 @@ def explainability_job(spark: SparkSession, base: str, model_name: str = CHAMPIO
     e = spark.read.parquet(e_path)
     spark.createDataFrame([(model_name, TS.expected_value(m))], "model_name string, base_value double").write.parquet(f"{folder}/base_value")
     shap = TS.shap_columns(m)
-    means = e.agg(*[F.avg(F.abs(F.col(c))).alias(c) for c in shap])
-    cells = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(i).alias("pos"), F.col(c).alias("mean_abs_shap")) for i, (f, c) in enumerate(zip(m.feature_names, shap))]))
-    imp = means.select(cells.alias("_c")).select("_c.*")
-    from pyspark.sql import Window
-
-    total = F.sum("mean_abs_shap").over(Window.partitionBy())
-    imp = imp.select(
-        "feature",
-        "mean_abs_shap",
-        F.when(total == 0, F.lit(0.0)).otherwise(100.0 * F.col("mean_abs_shap") / total).alias("share_pct"),
-        F.row_number().over(Window.orderBy(F.col("mean_abs_shap").desc(), "pos")).cast("int").alias("rank"),
-    )
+    imp = global_importance_from(m, e)
     imp_path = sinks.write_parquet(imp, f"{folder}/global_importance")
     cases = flagged_cases_from(e.select("txn_id", "Class", "fraud_probability"), m.threshold)
     names = m.feature_names
