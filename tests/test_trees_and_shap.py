@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnscope.operators import treeshap as TS
-from txnscope.operators.trees import Node, ScoringModel, margin_column
+from txnscope.operators.trees import Node, ScoringModel, with_margin
 
 NAMES = ["a", "b", "c"]
 
@@ -91,10 +91,10 @@ ROWS = [
 ]
 
 
-def test_scoring_expression_matches_traversal(spark):
+def test_batch_scoring_matches_traversal(spark):
     model = small_model()
-    df = spark.createDataFrame(ROWS, "a double, b double, c double")
-    got = [r[0] for r in df.select(margin_column(model)).collect()]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(ROWS)], "i long, a double, b double, c double")
+    got = [r["margin"] for r in with_margin(model, df).orderBy("i").collect()]
     for row, g in zip(ROWS, got):
         want = model.base_margin + sum(leaf_value(t, row) for t in model.trees)
         assert g == pytest.approx(want, abs=1e-12)
@@ -115,9 +115,10 @@ def test_attributions_match_brute_force_and_add_up():
 def test_with_shap_runs_in_spark(spark):
     model = small_model()
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(ROWS)], "txn_id long, a double, b double, c double")
-    out = TS.with_shap(model, df).orderBy("txn_id").collect()
+    out = TS.with_shap(model, df, with_margin=True).orderBy("txn_id").collect()
     for r, row in zip(out, ROWS):
         assert [r[f"shap_{i}"] for i in range(3)] == pytest.approx(brute_shapley(model, row), abs=1e-12)
+        assert r["margin"] == pytest.approx(model.base_margin + sum(leaf_value(t, row) for t in model.trees), abs=1e-12)
     long = TS.shap_long(model, TS.with_shap(model, df))
     assert long.count() == len(ROWS) * len(NAMES)
     assert long.where(F.col("feature").isNull()).count() == 0

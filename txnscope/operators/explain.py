@@ -1,8 +1,9 @@
 """Score, decide and explain rows in one narrow stage.
 
-Projection and tree scoring run in the JVM; one Arrow hop computes the
-attributions; reasons and narratives are JVM expressions again.  There is no
-shuffle, so the same plan serves batch tables and streams.
+The input projection runs in the JVM; one Arrow hop computes the ensemble's
+log-odds and the attributions together; probability, reasons and narratives
+are JVM expressions again.  There is no shuffle, so the same plan serves
+batch tables and streams.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from txnscope.schema import COMPONENTS
 
 def explained(model: TR.ScoringModel, rows: DataFrame, keep: list[str], covers=None) -> DataFrame:
     """``keep`` columns, model inputs, margin, fraud_probability and (with an explainer) shap columns."""
-    scored = TR.score(model, rows, keep)
     if model.is_tree and model.has_explainer:
-        return TS.with_shap(model, scored, covers)
-    return scored
+        x = TR.model_inputs(model, rows, keep)
+        e = TS.with_shap(model, x, covers, with_margin=True)
+        probability = TR.sigmoid(F.col("margin")).alias("fraud_probability")
+        return e.select(*x.columns, "margin", probability, *TS.shap_columns(model))
+    return TR.score(model, rows, keep)
 
 
 def reason_arrays(model: TR.ScoringModel, top_n: Column) -> tuple[Column, Column, Column]:

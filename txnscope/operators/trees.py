@@ -1,21 +1,32 @@
-"""Stored boosted-tree ensembles: loading, scoring as JVM expressions, importance, base value.
-
-A node table (one row per tree node) is the model.  Scoring compiles each tree
-into a nested CASE expression, so the whole ensemble runs inside whole-stage
-code generation with no Python on the executors.  The model itself lives on
-the driver, as any fitted Spark ML model does; its size is checked on load.
+"""Stored models: loading, scoring, importance and base value.
+
+A node table (one row per tree node) is the model.  For scoring, each tree is
+packed into a few numpy arrays indexed by node id; every Arrow batch walks
+all rows down a tree at once, one level per step, so the cost per row is the
+ensemble's depth times its tree count, with no per-row Python.  (Compiled into
+one SQL expression, a hundred trees exceed the JVM's 64 KB method limit, and
+Spark falls back to interpreting the whole expression per row.)  Logistic
+models are a 31-term linear expression and stay in the JVM.  The model
+itself lives on the driver, as any fitted Spark ML model does; its size is
+checked on load and the packed arrays travel with the task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnscope.functions.features import scaled_inputs
+from txnscope.operators.shipping import ship_by_value
 from txnscope.sources.tables import read_table
 
+ship_by_value(__name__)
+
 MAX_MODEL_NODES = 2_000_000
 
 REGISTRY_COLUMNS = [
@@ -145,43 +156,91 @@ def sql_double(v: float) -> str:
     return f"{float(v)!r}D" if v >= 0 else f"({float(v)!r}D)"
 
 
-def tree_sql(tree: dict[int, Node], node_id: int = 0) -> str:
-    """SQL text of the leaf value reached from ``node_id``: left when the input is strictly
-    below the split, the missing child when it is null or NaN.
-
-    A null comparison falls to ELSE and NaN compares above every split, so a
-    node whose missing child is the right one needs no extra test; one whose
-    missing child is the left one tests the right branch and excludes NaN.
-    """
-    n = tree[node_id]
-    if n.is_leaf:
-        return sql_double(n.leaf_value)
-    x, s = f"`{n.feature}`", sql_double(n.split)
-    left, right = tree_sql(tree, n.left), tree_sql(tree, n.right)
-    if n.missing == n.right:
-        return f"CASE WHEN {x} < {s} THEN {left} ELSE {right} END"
-    return f"CASE WHEN {x} >= {s} AND NOT isnan({x}) THEN {right} ELSE {left} END"
-
-
-def tree_expression(tree: dict[int, Node]) -> Column:
-    return F.expr(tree_sql(tree))
+def linear_margin_sql(model: ScoringModel) -> str:
+    """Log-odds of a logistic model as SQL text over input columns named as in ``feature_names``."""
+    terms = [sql_double(model.intercept), *[f"{sql_double(model.coefficients.get(f, 0.0))} * `{f}`" for f in model.feature_names]]
+    return " + ".join(terms)
 
 
-def margin_sql(model: ScoringModel) -> str:
-    """Log-odds as SQL text over input columns named as in ``feature_names``.
+@dataclass
+class PackedTree:
+    """One tree as arrays indexed by node id; unused ids are zero-valued leaves."""
 
-    Parsing one text is far cheaper than building thousands of Column objects
-    one call at a time; Catalyst sees the same expression tree either way.
-    """
-    if model.is_tree:
-        terms = [sql_double(model.base_margin), *[tree_sql(t) for t in model.trees]]
-    else:
-        terms = [sql_double(model.intercept), *[f"{sql_double(model.coefficients.get(f, 0.0))} * `{f}`" for f in model.feature_names]]
-    return " + ".join(terms)
+    feature: np.ndarray
+    split: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    missing_left: np.ndarray
+    leaf_value: np.ndarray
+    is_leaf: np.ndarray
+    depth: int
 
 
-def margin_column(model: ScoringModel) -> Column:
-    return F.expr(margin_sql(model))
+def _depth(tree: dict[int, Node], node_id: int = 0) -> int:
+    n = tree[node_id]
+    return 0 if n.is_leaf else 1 + max(_depth(tree, n.left), _depth(tree, n.right))
+
+
+def pack_trees(model: ScoringModel) -> list[PackedTree]:
+    position = {f: i for i, f in enumerate(model.feature_names)}
+    packed = []
+    for tree in model.trees:
+        size = max(tree) + 1
+        p = PackedTree(
+            feature=np.zeros(size, dtype=np.int64),
+            split=np.zeros(size),
+            left=np.arange(size),
+            right=np.arange(size),
+            missing_left=np.zeros(size, dtype=bool),
+            leaf_value=np.zeros(size),
+            is_leaf=np.ones(size, dtype=bool),
+            depth=_depth(tree),
+        )
+        for i, n in tree.items():
+            if n.is_leaf:
+                p.leaf_value[i] = n.leaf_value
+            else:
+                p.is_leaf[i] = False
+                p.feature[i] = position[n.feature]
+                p.split[i] = n.split
+                p.left[i], p.right[i] = n.left, n.right
+                p.missing_left[i] = n.missing == n.left
+        packed.append(p)
+    return packed
+
+
+def ensemble_margin(packed: list[PackedTree], base_margin: float, x: np.ndarray) -> np.ndarray:
+    """base_margin plus, tree by tree, the leaf each row reaches: left when the input is
+    strictly below the split, the missing child when it is NaN (nulls arrive as NaN)."""
+    n = x.shape[0]
+    rows = np.arange(n)
+    missing = np.isnan(x)
+    total = np.full(n, float(base_margin))
+    for t in packed:
+        node = np.zeros(n, dtype=np.int64)
+        for _ in range(t.depth):
+            f = t.feature[node]
+            go_left = np.where(missing[rows, f], t.missing_left[node], x[rows, f] < t.split[node])
+            node = np.where(t.is_leaf[node], node, np.where(go_left, t.left[node], t.right[node]))
+        total += t.leaf_value[node]
+    return total
+
+
+def with_margin(model: ScoringModel, inputs: DataFrame) -> DataFrame:
+    """``inputs`` (holding the model's input columns) plus ``margin``, the log-odds."""
+    if not model.is_tree:
+        return inputs.select("*", F.expr(linear_margin_sql(model)).alias("margin"))
+    packed = pack_trees(model)
+    names = model.feature_names
+    base = model.base_margin
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=float, na_value=np.nan)
+            yield pdf.assign(margin=ensemble_margin(packed, base, x))
+
+    schema = T.StructType([*inputs.schema.fields, T.StructField("margin", T.DoubleType())])
+    return inputs.mapInPandas(run, schema)
 
 
 def sigmoid(margin: Column) -> Column:
@@ -190,9 +249,7 @@ def sigmoid(margin: Column) -> Column:
 
 def score(model: ScoringModel, df: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns, the inputs, ``margin`` and ``fraud_probability``."""
-    x = model_inputs(model, df, keep)
-    m = margin_column(model)
-    return x.select("*", m.alias("margin")).withColumn("fraud_probability", sigmoid(F.col("margin")))
+    return with_margin(model, model_inputs(model, df, keep)).withColumn("fraud_probability", sigmoid(F.col("margin")))
 
 
 def node_table(spark: SparkSession, base: str) -> DataFrame:

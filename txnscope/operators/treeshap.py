@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnscope.operators.shipping import ship_by_value
-from txnscope.operators.trees import ScoringModel
+from txnscope.operators.trees import ScoringModel, ensemble_margin, pack_trees
 
 MAX_PATH_FEATURES = 16
 
@@ -147,23 +147,29 @@ def shap_columns(model: ScoringModel) -> list[str]:
     return [f"shap_{i}" for i in range(len(model.feature_names))]
 
 
-def with_shap(model: ScoringModel, inputs: DataFrame, covers=None) -> DataFrame:
-    """Append one attribution column per model input (``shap_0`` …) to rows holding the inputs.
+def with_shap(model: ScoringModel, inputs: DataFrame, covers=None, with_margin: bool = False) -> DataFrame:
+    """Append one attribution column per model input (``shap_0`` …) to rows holding the inputs,
+    and with ``with_margin`` the log-odds ``margin`` first, from the same Arrow batch.
 
-    Only the inputs cross into Python; all other columns stay in the JVM and
-    are carried through the Arrow batch untouched.
+    Only the inputs are read in Python; all other columns pass through the
+    batch untouched.
     """
     tables = build_tables(model, covers)
+    packed = pack_trees(model) if with_margin else None
+    base = model.base_margin
     names = model.feature_names
     out_cols = shap_columns(model)
 
     def run(batches):
         for pdf in batches:
             x = pdf[names].to_numpy(dtype=float, na_value=np.nan)
-            phi = attributions(tables, x)
-            yield pd.concat([pdf.reset_index(drop=True), pd.DataFrame(phi, columns=out_cols)], axis=1)
+            phi = pd.DataFrame(attributions(tables, x), columns=out_cols)
+            if packed is not None:
+                phi.insert(0, "margin", ensemble_margin(packed, base, x))
+            yield pd.concat([pdf.reset_index(drop=True), phi], axis=1)
 
-    schema = T.StructType([*inputs.schema.fields, *[T.StructField(c, T.DoubleType()) for c in out_cols]])
+    extra = [T.StructField("margin", T.DoubleType())] if with_margin else []
+    schema = T.StructType([*inputs.schema.fields, *extra, *[T.StructField(c, T.DoubleType()) for c in out_cols]])
     return inputs.mapInPandas(run, schema)
 
 
