@@ -126,9 +126,8 @@ def ap_by_merchant(spark: SparkSession, base: str, model: str = "gbt_prod") -> D
     The curve's running totals are range-bucketed by score, so a hot merchant's
     pairs spread over many tasks instead of one window partition.
     """
-    labelled = labelled_rows(spark, base)
     log = read_score_log(spark, base).where(F.col("model_name") == model)
-    pairs = evaluation_pairs(log, labelled).join(labelled.select("txn_id", "merchant_id"), "txn_id")
+    pairs = evaluation_pairs(log, labelled_rows(spark, base), ("merchant_id",))
     curve = metrics.threshold_curve(pairs, ["merchant_id"])
     out = curve.groupBy("merchant_id").agg(
         F.first("n_pos").alias("n_positives"),

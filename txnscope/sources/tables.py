@@ -54,15 +54,28 @@ def invalid_reason(df: DataFrame) -> Column:
     )
 
 
+def is_present(c: Column) -> Column:
+    """Neither null nor NaN, as two simple conjuncts the optimizer can push and propagate."""
+    return c.isNotNull() & ~F.isnan(c)
+
+
+def is_valid(df: DataFrame) -> Column:
+    """Label in {0, 1} and every model input present, as one flat conjunction."""
+    return reduce(lambda a, b: a & b, [F.col("Class").isin(0, 1), *[is_present(F.col(c)) for c in ["Time", "Amount", *COMPONENTS]]])
+
+
 def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): one row per valid txn_id, and invalid rows with a reason.
 
     Copies share a txn_id and all values, so collapsing on the id is exact and
     independent of file order; double postings have their own id and stay.
+    The clean side filters on a flat conjunction rather than on the reason
+    column: constraint propagation over a wide OR inside CASE grows quickly
+    with every projection above it.
     """
-    once = raw.dropDuplicates(["txn_id"]).withColumn("_reason", invalid_reason(raw))
-    clean = once.where(F.col("_reason").isNull()).drop("_reason")
-    quarantine = once.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    once = raw.dropDuplicates(["txn_id"])
+    clean = once.where(is_valid(once))
+    quarantine = once.withColumn("reason", invalid_reason(once)).where(F.col("reason").isNotNull())
     return clean, quarantine
 
 
@@ -76,27 +89,22 @@ def read_score_log(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(SCORE_LOG_SCHEMA).parquet(table_path(base, "score_log"))
 
 
-def evaluation_pairs(score_log: DataFrame, labelled: DataFrame) -> DataFrame:
-    """(model_name, txn_id, label, score): each model's latest score of a labelled row.
+def evaluation_pairs(score_log: DataFrame, labelled: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """(model_name, txn_id, label, score, *extra): each model's latest score of a labelled row.
 
     The latest entry per (txn_id, model_name) wins, ties to the larger log_id;
-    it is dropped when its score is null or NaN.  The join on txn_id comes
-    first so that the per-pair aggregate reuses the join's partitioning.
+    it is dropped when its score is null or NaN.  The log is reduced to its
+    latest entries before the join: the partial aggregate collapses repeated
+    entries of a hot pair inside the map tasks, so neither the shuffle nor the
+    join sees them.  ``extra`` columns come from the labelled rows.
     """
-    labels = labelled.select("txn_id", F.col("Class").alias("label"))
-    latest = (
-        score_log.join(labels, "txn_id")
-        .groupBy("model_name", "txn_id")
-        .agg(
-            F.max(F.struct("scored_at", "log_id", "score", "label")).alias("_last"),
-        )
+    labels = labelled.select("txn_id", F.col("Class").alias("label"), *extra)
+    latest = score_log.groupBy("model_name", "txn_id").agg(F.max(F.struct("scored_at", "log_id", "score")).alias("_last"))
+    return (
+        latest.where(~is_missing(F.col("_last.score")))
+        .join(labels, "txn_id")
+        .select("model_name", "txn_id", "label", F.col("_last.score").alias("score"), *extra)
     )
-    return latest.select(
-        "model_name",
-        "txn_id",
-        F.col("_last.label").alias("label"),
-        F.col("_last.score").alias("score"),
-    ).where(~is_missing(F.col("score")))
 
 
 def pairs_for(spark: SparkSession, base: str) -> DataFrame:
