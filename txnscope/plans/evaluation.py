@@ -6,6 +6,7 @@ that transaction's fraud label; every metric below is computed from it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,8 +111,10 @@ def evaluate_threshold(spark: SparkSession, base: str, threshold: float = 0.5) -
 
 def compare_policies(spark: SparkSession, base: str) -> DataFrame:
     """The five alert policies of every logged model, written as the run's policy table."""
-    table = policies.compare_policies(pairs_for(spark, base), M)
+    pairs = pairs_for(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    table = policies.compare_policies(pairs, M)
     out = sinks.write_parquet(table, f"{run_dir(spark, 'compare_policies')}/policy_table")
+    pairs.unpersist()
     return spark.read.parquet(out)
 
 
