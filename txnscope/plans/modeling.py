@@ -315,15 +315,20 @@ def champion_training_job(spark: SparkSession, base: str, n_trees: int = 100) ->
     folder = run_dir(spark, "champion_training_job")
     depth = B.BoostingProfile(n_trees=n_trees)
     leaf = B.leafwise(n_trees=n_trees)
-    cv_tables = []
-    for name, prof in (("gbt_depthwise", depth), ("gbt_leafwise", leaf)):
-        oof = out_of_fold_scores(spark, train, prof, f"{folder}/cv_{name}")
-        cv_tables.append(cv_summary_from(fold_metrics(oof)).withColumn("model", F.lit(name)))
-    models = {
-        "gbt_depthwise": _fit_boosted(spark, train, depth, "gbt_depthwise", f"{folder}/spark_depthwise"),
-        "gbt_leafwise": _fit_boosted(spark, train, leaf, "gbt_leafwise", f"{folder}/spark_leafwise"),
-        "logistic": fit_logistic_model(train, "logistic"),
-    }
+    # Both cross-validations and all three fits are independent Spark jobs: run them together,
+    # as a cross-validator runs its folds, so small per-tree jobs do not queue one behind another.
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        cv_jobs = {
+            name: pool.submit(out_of_fold_scores, spark, train, prof, f"{folder}/cv_{name}")
+            for name, prof in (("gbt_depthwise", depth), ("gbt_leafwise", leaf))
+        }
+        fit_jobs = {
+            "gbt_depthwise": pool.submit(_fit_boosted, spark, train, depth, "gbt_depthwise", f"{folder}/spark_depthwise"),
+            "gbt_leafwise": pool.submit(_fit_boosted, spark, train, leaf, "gbt_leafwise", f"{folder}/spark_leafwise"),
+            "logistic": pool.submit(fit_logistic_model, train, "logistic"),
+        }
+        cv_tables = [cv_summary_from(fold_metrics(job.result())).withColumn("model", F.lit(name)) for name, job in cv_jobs.items()]
+        models = {name: job.result() for name, job in fit_jobs.items()}
     pairs = None
     for name, m in models.items():
         p = scored_pairs(m, test, name)
@@ -355,8 +360,6 @@ def smote_oversample(spark: SparkSession, base: str, model_name: str = "gbt_dept
     return smote(x, MODEL_INPUTS, 0.1, 5, SEED)
 
 
-
-
 def smote_approx_neighbours(spark: SparkSession, base: str, model_name: str = "gbt_depth4") -> DataFrame:
     """As ``smote_oversample``, with neighbours found by the random-projection search
     that keeps work linear in the positives when the minority is very large."""
