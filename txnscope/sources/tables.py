@@ -60,8 +60,9 @@ def is_present(c: Column) -> Column:
 
 
 def is_valid(df: DataFrame) -> Column:
-    """Label in {0, 1} and every model input present, as one flat conjunction."""
-    return reduce(lambda a, b: a & b, [F.col("Class").isin(0, 1), *[is_present(F.col(c)) for c in ["Time", "Amount", *COMPONENTS]]])
+    """Label in {0, 1} and every model input present, as one flat conjunction (never null)."""
+    label_ok = F.col("Class").isNotNull() & F.col("Class").isin(0, 1)
+    return reduce(lambda a, b: a & b, [label_ok, *[is_present(F.col(c)) for c in ["Time", "Amount", *COMPONENTS]]])
 
 
 def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -69,13 +70,15 @@ def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Copies share a txn_id and all values, so collapsing on the id is exact and
     independent of file order; double postings have their own id and stay.
-    The clean side filters on a flat conjunction rather than on the reason
-    column: constraint propagation over a wide OR inside CASE grows quickly
-    with every projection above it.
+    Because copies are equal, validity can be decided before the collapse:
+    the test then runs at the scan, and the collapse shuffles only the
+    columns a query goes on to use.  The clean side filters on a flat
+    conjunction rather than on the reason column, since constraint
+    propagation over a wide OR inside CASE grows with every projection above it.
     """
-    once = raw.dropDuplicates(["txn_id"])
-    clean = once.where(is_valid(once))
-    quarantine = once.withColumn("reason", invalid_reason(once)).where(F.col("reason").isNotNull())
+    clean = raw.where(is_valid(raw)).dropDuplicates(["txn_id"])
+    bad = raw.where(~is_valid(raw)).dropDuplicates(["txn_id"])
+    quarantine = bad.withColumn("reason", invalid_reason(bad))
     return clean, quarantine
 
 
