@@ -122,3 +122,17 @@ def test_with_shap_runs_in_spark(spark):
     long = TS.shap_long(model, TS.with_shap(model, df))
     assert long.count() == len(ROWS) * len(NAMES)
     assert long.where(F.col("feature").isNull()).count() == 0
+
+
+def test_incomplete_node_tables_are_refused():
+    from txnscope.operators.trees import IncompleteModelError, node_problems
+
+    model = small_model()
+    assert node_problems(model.trees) == {}
+    broken = {k: Node(**{**v.__dict__}) for k, v in model.trees[1].items()}
+    broken[2].split = None
+    broken[1].right = None
+    broken[6].leaf_value = None
+    gaps = node_problems([model.trees[0], broken])
+    assert gaps == {"inner node without split": 1, "inner node without both children": 1, "leaf without value": 1}
+    assert issubclass(IncompleteModelError, ValueError)

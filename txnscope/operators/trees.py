@@ -107,7 +107,10 @@ def load_model(spark: SparkSession, base: str, model_name: str) -> ScoringModel:
     )
     if m.is_tree:
         nodes = read_table(spark, base, "model_trees").where(F.col("model_name") == model_name).drop("model_name").dropDuplicates(["tree_id", "node_id"])
-        m.trees = trees_from_rows(bounded_collect(nodes, MAX_MODEL_NODES))
+        try:
+            m.trees = trees_from_rows(bounded_collect(nodes, MAX_MODEL_NODES))
+        except IncompleteModelError as e:
+            raise IncompleteModelError(f"model {model_name!r}: {e}") from None
     else:
         coefs = read_table(spark, base, "model_coefficients").where(F.col("model_name") == model_name)
         m.coefficients = {row["feature"]: float(row["coefficient"]) for row in bounded_collect(coefs.dropDuplicates(["feature"]), 100_000)}
@@ -122,6 +125,30 @@ def bounded_collect(df: DataFrame, limit: int) -> list:
     return rows
 
 
+class IncompleteModelError(ValueError):
+    """A stored node table cannot be scored exactly: splits, children or leaf values are missing."""
+
+
+def node_problems(trees: list[dict[int, Node]]) -> dict[str, int]:
+    """Counts of each structural gap that makes a tree unscorable."""
+    gaps = {"inner node without split": 0, "inner node without both children": 0, "missing child not one of the children": 0,
+            "child id not in the tree": 0, "leaf without value": 0, "tree without node 0": 0}
+    for t in trees:
+        if 0 not in t:
+            gaps["tree without node 0"] += 1
+        for n in t.values():
+            if n.is_leaf:
+                gaps["leaf without value"] += n.leaf_value is None
+                continue
+            gaps["inner node without split"] += n.split is None
+            if n.left is None or n.right is None:
+                gaps["inner node without both children"] += 1
+                continue
+            gaps["missing child not one of the children"] += n.missing not in (n.left, n.right)
+            gaps["child id not in the tree"] += (n.left not in t) + (n.right not in t)
+    return {k: v for k, v in gaps.items() if v}
+
+
 def trees_from_rows(rows) -> list[dict[int, Node]]:
     by_tree: dict[int, dict[int, Node]] = {}
     for r in rows:
@@ -138,10 +165,9 @@ def trees_from_rows(rows) -> list[dict[int, Node]]:
         )
         by_tree.setdefault(int(r["tree_id"]), {})[n.node_id] = n
     trees = [by_tree[t] for t in sorted(by_tree)]
-    for t in trees:
-        for n in t.values():
-            if not n.is_leaf and n.missing not in (n.left, n.right):
-                raise ValueError(f"node {n.node_id}: missing_child must be one of its children")
+    gaps = node_problems(trees)
+    if gaps:
+        raise IncompleteModelError("node table cannot be scored exactly: " + "; ".join(f"{v} × {k}" for k, v in gaps.items()))
     return trees
 
 
