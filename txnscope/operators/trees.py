@@ -88,8 +88,12 @@ def _nan_to_none(v):
     return None if v is None or v != v else float(v)
 
 
-def load_model(spark: SparkSession, base: str, model_name: str) -> ScoringModel:
-    """Read one model's registry row and its node table or coefficients."""
+def load_model(spark: SparkSession, base: str, model_name: str, parameters: bool = True) -> ScoringModel:
+    """Read one model's registry row and, with ``parameters``, its node table or coefficients.
+
+    Without parameters the model carries only its inputs, scaler and thresholds,
+    which is all that feature preparation needs.
+    """
     reg = read_table(spark, base, "model_registry").where(F.col("model_name") == model_name).select(*REGISTRY_COLUMNS).collect()
     if len(reg) != 1:
         raise KeyError(f"model {model_name!r} is not in the registry")
@@ -105,6 +109,8 @@ def load_model(spark: SparkSession, base: str, model_name: str) -> ScoringModel:
         base_margin=_nan_to_none(r["base_margin"]) or 0.0,
         intercept=_nan_to_none(r["intercept"]) or 0.0,
     )
+    if not parameters:
+        return m
     if m.is_tree:
         nodes = read_table(spark, base, "model_trees").where(F.col("model_name") == model_name).drop("model_name").dropDuplicates(["tree_id", "node_id"])
         try:

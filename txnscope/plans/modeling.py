@@ -355,7 +355,7 @@ def champion_training_job(spark: SparkSession, base: str, n_trees: int = 100) ->
 
 def smote_oversample(spark: SparkSession, base: str, model_name: str = "gbt_depth4") -> DataFrame:
     """Scaled labelled rows plus synthetic positives up to a tenth of the negatives."""
-    m = TR.load_model(spark, base, model_name)
+    m = TR.load_model(spark, base, model_name, parameters=False)
     x = TR.model_inputs(m, labelled_rows(spark, base), ["txn_id", "Class"]).withColumnRenamed("txn_id", "row_id")
     return smote(x, MODEL_INPUTS, 0.1, 5, SEED)
 
@@ -363,6 +363,6 @@ def smote_oversample(spark: SparkSession, base: str, model_name: str = "gbt_dept
 def smote_approx_neighbours(spark: SparkSession, base: str, model_name: str = "gbt_depth4") -> DataFrame:
     """As ``smote_oversample``, with neighbours found by the random-projection search
     that keeps work linear in the positives when the minority is very large."""
-    m = TR.load_model(spark, base, model_name)
+    m = TR.load_model(spark, base, model_name, parameters=False)
     x = TR.model_inputs(m, labelled_rows(spark, base), ["txn_id", "Class"]).withColumnRenamed("txn_id", "row_id")
     return smote(x, MODEL_INPUTS, 0.1, 5, SEED, approximate=True)
