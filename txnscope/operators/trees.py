@@ -307,6 +307,8 @@ def expected_values(nodes: DataFrame, registry: DataFrame) -> DataFrame:
     """base_margin + Σ over trees of the cover-weighted mean leaf value, per tree model."""
     roots = nodes.where(F.col("node_id") == 0).select("model_name", "tree_id", F.col("cover").alias("root_cover"))
     leaves = nodes.where(F.col("feature").isNull()).join(roots, ["model_name", "tree_id"])
-    per_model = leaves.groupBy("model_name").agg(F.sum(F.col("leaf_value") * F.col("cover") / F.col("root_cover")).alias("_ev"))
+    # A leaf without a value leaves the expectation undefined: the model gets null, not a partial sum.
+    weighted = F.sum(F.col("leaf_value") * F.col("cover") / F.col("root_cover"))
+    per_model = leaves.groupBy("model_name").agg(F.when(F.count_if(F.col("leaf_value").isNull()) == 0, weighted).alias("_ev"))
     reg = registry.where(F.col("model_type").isin(*TREE_TYPES)).select("model_name", "base_margin")
     return reg.join(per_model, "model_name").select("model_name", (F.coalesce("base_margin", F.lit(0.0)) + F.col("_ev")).alias("base_value"))
