@@ -225,3 +225,36 @@ EVALUATE_THRESHOLD_SQL = with_ctes(
     "round(CASE WHEN p + r = 0 THEN 0.0 ELSE 2 * p * r / (p + r) END, 4) AS f1, round(500.0 * fn + 25.0 * fp, 2)::DOUBLE AS total_cost, tp, fp, tn, fn "
     "FROM (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p, CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r FROM conf)",
 )
+
+# Reference SQL (DuckDB): average precision of the production model per merchant with positives.
+AP_BY_MERCHANT_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    EVALUATION_PAIRS_SQL,
+    "mp AS (SELECT l.merchant_id, p.label, p.score FROM pairs p JOIN labelled l USING (txn_id) WHERE p.model_name = 'gbt_prod')",
+    "mc AS (SELECT merchant_id, score AS t, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg "
+    "FROM mp GROUP BY merchant_id, score)",
+    "mcum AS (SELECT merchant_id, pos, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, "
+    "sum(pos) OVER (PARTITION BY merchant_id) AS n_pos, sum(pos + neg) OVER (PARTITION BY merchant_id) AS n "
+    "FROM mc WINDOW w AS (PARTITION BY merchant_id ORDER BY t DESC))",
+    final="SELECT merchant_id, CAST(max(n) AS BIGINT) AS n, CAST(max(n_pos) AS BIGINT) AS n_positives, "
+    "sum(pos * tp / (tp + fp)) / max(n_pos) AS ap FROM mcum GROUP BY merchant_id HAVING max(n_pos) > 0",
+)
+
+# Reference SQL (DuckDB): missed-fraud and false-alarm cost on the fixed 200-point grid, and its cheapest point.
+COST_GRID_SQL = (
+    "grid AS (SELECT CAST(i AS INTEGER) AS point, CASE WHEN i = 199 THEN 0.99::DOUBLE "
+    "ELSE i * ((0.99::DOUBLE - 0.01::DOUBLE) / 199) + 0.01::DOUBLE END AS threshold FROM range(200) r(i)), "
+    "costs AS (SELECT p.model_name, g.point, g.threshold, "
+    "count(*) FILTER (WHERE p.label = 1 AND p.score < g.threshold) AS fn, "
+    "count(*) FILTER (WHERE p.label <> 1 AND p.score >= g.threshold) AS fp "
+    "FROM pairs p CROSS JOIN grid g GROUP BY p.model_name, g.point, g.threshold)"
+)
+COST_CURVE_SQL = with_ctes(
+    LABELLED_ROWS_SQL, EVALUATION_PAIRS_SQL, COST_GRID_SQL,
+    final="SELECT model_name, point, threshold, fn, fp, (500.0 * fn + 25.0 * fp)::DOUBLE AS total_cost FROM costs",
+)
+COST_OPTIMAL_THRESHOLD_SQL = with_ctes(
+    LABELLED_ROWS_SQL, EVALUATION_PAIRS_SQL, COST_GRID_SQL,
+    final="SELECT model_name, arg_min(threshold, (500.0 * fn + 25.0 * fp, threshold)) AS threshold, "
+    "min(500.0 * fn + 25.0 * fp)::DOUBLE AS total_cost FROM costs GROUP BY model_name",
+)

@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from txnscope.functions.features import hour_of_day
 from txnscope.operators import profile as P
 from txnscope.schema import RAW_INPUTS
-from txnscope.sources.tables import labelled_rows
+from txnscope.sources.tables import LABELLED_ROWS_SQL, labelled_rows, with_ctes
 
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
     return P.class_balance(labelled_rows(spark, base))
 
 
+# Reference SQL (DuckDB): class counts, shares and imbalance ratio of the labelled rows.
+CLASS_BALANCE_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    "counts AS (SELECT count(*) FILTER (WHERE Class = 0) AS n_legit, count(*) FILTER (WHERE Class = 1) AS n_fraud FROM labelled)",
+    final="SELECT n_legit, n_fraud, 100.0::DOUBLE * n_legit / (n_legit + n_fraud) AS legit_pct, "
+    "100.0::DOUBLE * n_fraud / (n_legit + n_fraud) AS fraud_pct, n_legit::DOUBLE / n_fraud AS imbalance_ratio FROM counts",
+)
+
+
 def describe_by_class(spark: SparkSession, base: str) -> DataFrame:
     return P.describe_by_class(labelled_rows(spark, base))
 
@@ -31,6 +40,21 @@ def peak_fraud_hour(spark: SparkSession, base: str) -> DataFrame:
     return P.peak_hour(P.hourly_fraud_rate(labelled_rows(spark, base)))
 
 
+# Reference SQL (DuckDB): fraud rate per hour bucket of a repeating 48-hour window, and its peak.
+HOURLY_RATES_SQL = (
+    "hourly AS (SELECT CAST(((CAST(floor(Time / 3600) AS BIGINT) % 48) + 48) % 48 AS INTEGER) AS bucket, "
+    "count(*) FILTER (WHERE Class = 1) AS n_fraud, count(*) AS n_total FROM labelled GROUP BY 1)"
+)
+HOURLY_FRAUD_RATE_SQL = with_ctes(
+    LABELLED_ROWS_SQL, HOURLY_RATES_SQL, final="SELECT bucket, n_fraud, n_total, 100.0::DOUBLE * n_fraud / n_total AS fraud_rate FROM hourly"
+)
+PEAK_FRAUD_HOUR_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    HOURLY_RATES_SQL,
+    final="SELECT bucket, 100.0::DOUBLE * n_fraud / n_total AS fraud_rate FROM hourly ORDER BY fraud_rate DESC, bucket LIMIT 1",
+)
+
+
 def feature_separability(spark: SparkSession, base: str) -> DataFrame:
     return P.separability(labelled_rows(spark, base)).drop("pos")
 
