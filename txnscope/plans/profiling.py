@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnscope.functions.features import hour_of_day
 from txnscope.operators import profile as P
-from txnscope.schema import RAW_INPUTS
+from txnscope.schema import COMPONENTS, RAW_INPUTS
 from txnscope.sources.tables import LABELLED_ROWS_SQL, labelled_rows, with_ctes
 
 
@@ -131,3 +131,45 @@ def class_slice(spark: SparkSession, base: str, label_value: int = 1) -> DataFra
 
 def hour_of_day_query(spark: SparkSession, base: str) -> DataFrame:
     return labelled_rows(spark, base).select("txn_id", hour_of_day(F.col("Time")).alias("hour_of_day"))
+
+
+# Reference SQL (DuckDB): fractional hour of day of every labelled row (non-negative modulo).
+HOUR_OF_DAY_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    final="SELECT txn_id, CASE WHEN Time % 86400 < 0 THEN Time % 86400 + 86400 ELSE Time % 86400 END / 3600 AS hour_of_day FROM labelled",
+)
+
+# Reference SQL (DuckDB): amounts capped at their own class's interpolated 0.99 quantile.
+WINSORIZE_AMOUNT_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    "caps AS (SELECT Class, quantile_cont(Amount, 0.99) AS cap FROM labelled GROUP BY Class)",
+    final="SELECT txn_id, Class, Amount, least(Amount, cap) AS amount_capped FROM labelled JOIN caps USING (Class)",
+)
+
+# Reference SQL (DuckDB): Pearson r of every raw input with the label.
+TARGET_CORRELATION_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    final=" UNION ALL ".join(f"SELECT '{c}' AS feature, corr({c}, Class::DOUBLE) AS r FROM labelled" for c in RAW_INPUTS),
+)
+
+# Reference SQL (DuckDB): class-mean separation in pooled sample deviations, ranked.
+FEATURE_SEPARABILITY_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    "sep AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {i} AS pos, abs(avg({c}) FILTER (WHERE Class = 1) - avg({c}) FILTER (WHERE Class = 0)) / "
+        f"(sqrt((var_samp({c}) FILTER (WHERE Class = 1) + var_samp({c}) FILTER (WHERE Class = 0)) / 2) + 1e-8) AS separability FROM labelled"
+        for i, c in enumerate([*COMPONENTS, "Amount"])
+    )
+    + ")",
+    final="SELECT feature, separability, CAST(row_number() OVER (ORDER BY separability DESC NULLS LAST, pos) AS INTEGER) AS rank FROM sep",
+)
+
+# Reference SQL (DuckDB): per-class description of Amount and Time, rounded to 2 decimals.
+DESCRIBE_BY_CLASS_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    "lf AS (SELECT Class, 'Amount' AS feature, Amount AS value FROM labelled UNION ALL SELECT Class, 'Time', Time FROM labelled)",
+    final="SELECT Class, feature, count(*) AS n, round(avg(value), 2) AS mean, round(stddev_samp(value), 2) AS std, round(min(value), 2) AS min, "
+    "round(quantile_cont(value, 0.25), 2) AS q25, round(quantile_cont(value, 0.5), 2) AS q50, round(quantile_cont(value, 0.75), 2) AS q75, "
+    "round(max(value), 2) AS max FROM lf GROUP BY Class, feature",
+)
