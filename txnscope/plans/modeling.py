@@ -29,7 +29,7 @@ from txnscope.persistence import save_model
 from txnscope.schema import MODEL_INPUTS
 from txnscope.sources import sinks
 from txnscope.sources.storage import run_dir
-from txnscope.sources.tables import labelled_rows
+from txnscope.sources.tables import LABELLED_ROWS_SQL, labelled_rows, with_ctes
 
 SEED = 42
 
@@ -55,6 +55,20 @@ def positive_weight(spark: SparkSession, base: str) -> DataFrame:
     return S.positive_weight(labelled_rows(spark, base).select("txn_id", "Class"), "auto")
 
 
+# Reference SQL (DuckDB): inverse class-frequency weights, and the negative-to-positive ratio for positives.
+_CLASS_COUNTS_SQL = (
+    "k AS (SELECT count(*) AS n, count(*) FILTER (WHERE Class = 0) AS n0, count(*) FILTER (WHERE Class = 1) AS n1 FROM labelled)"
+)
+BALANCED_WEIGHTS_SQL = with_ctes(
+    LABELLED_ROWS_SQL, _CLASS_COUNTS_SQL,
+    final="SELECT txn_id, Class, n / (2.0 * CASE WHEN Class = 1 THEN n1 ELSE n0 END) AS weight FROM labelled, k",
+)
+POSITIVE_WEIGHT_SQL = with_ctes(
+    LABELLED_ROWS_SQL, _CLASS_COUNTS_SQL,
+    final="SELECT txn_id, Class, CASE WHEN Class = 1 THEN n0 / n1 ELSE 1.0 END::DOUBLE AS weight FROM labelled, k",
+)
+
+
 def random_undersample(spark: SparkSession, base: str) -> DataFrame:
     return S.random_undersample(labelled_rows(spark, base).select("txn_id", "Class"), 0.1, SEED)
 

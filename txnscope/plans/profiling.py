@@ -173,3 +173,29 @@ DESCRIBE_BY_CLASS_SQL = with_ctes(
     "round(quantile_cont(value, 0.25), 2) AS q25, round(quantile_cont(value, 0.5), 2) AS q50, round(quantile_cont(value, 0.75), 2) AS q75, "
     "round(max(value), 2) AS max FROM lf GROUP BY Class, feature",
 )
+
+# Reference SQL (DuckDB): quartiles, whiskers and outliers of Amount per class.
+AMOUNT_BOX_STATS_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    "q AS (SELECT Class, quantile_cont(Amount, 0.25) AS q1, quantile_cont(Amount, 0.5) AS median, quantile_cont(Amount, 0.75) AS q3 "
+    "FROM labelled GROUP BY Class)",
+    "w AS (SELECT Class, min(Amount) FILTER (WHERE Amount >= q1 - 1.5 * (q3 - q1)) AS whisker_low, "
+    "max(Amount) FILTER (WHERE Amount <= q3 + 1.5 * (q3 - q1)) AS whisker_high FROM labelled JOIN q USING (Class) GROUP BY Class)",
+    final="SELECT Class, q1, median, q3, q3 - q1 AS iqr, whisker_low, whisker_high, "
+    "count(*) FILTER (WHERE Amount < whisker_low OR Amount > whisker_high) AS n_outliers "
+    "FROM labelled JOIN q USING (Class) JOIN w USING (Class) GROUP BY Class, q1, median, q3, whisker_low, whisker_high",
+)
+
+# Reference SQL (DuckDB): ECDF of Amount per class at every distinct amount.
+AMOUNT_ECDF_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    "c AS (SELECT Class, Amount, count(*) AS n_at_value FROM labelled GROUP BY Class, Amount)",
+    "r AS (SELECT *, CAST(sum(n_at_value) OVER (PARTITION BY Class ORDER BY Amount) AS BIGINT) AS cum, "
+    "CAST(sum(n_at_value) OVER (PARTITION BY Class) AS BIGINT) AS n FROM c)",
+    final="SELECT Class, Amount, n_at_value, cum - n_at_value + 1 AS first_position, cum AS last_position, "
+    "CASE WHEN n = 1 THEN 0.0 ELSE (cum - n_at_value) / (n - 1) END AS ecdf_first, "
+    "CASE WHEN n = 1 THEN 0.0 ELSE (cum - 1) / (n - 1) END AS ecdf_last FROM r",
+)
+
+# Reference SQL (DuckDB): the fraud rows' raw inputs without the label.
+CLASS_SLICE_SQL = with_ctes(LABELLED_ROWS_SQL, final="SELECT txn_id, " + ", ".join(RAW_INPUTS) + " FROM labelled WHERE Class = 1")

@@ -9,7 +9,7 @@ from txnscope.functions import reasons as R
 from txnscope.operators import explain as EX
 from txnscope.operators import trees as TR
 from txnscope.schema import COMPONENTS, RAW_INPUTS
-from txnscope.sources.tables import labelled_rows, read_table
+from txnscope.sources.tables import LABELLED_ROWS_SQL, labelled_rows, read_table, with_ctes
 
 CHAMPION = "gbt_depth4"
 MAX_CONFIG_ROWS = 10_000
@@ -178,3 +178,13 @@ def fallback_reasons(spark: SparkSession, base: str, model_name: str = "logit_ba
         F.col("_r.shap_impact").alias("impact"),
         F.col("_r.direction").alias("direction"),
     )
+
+
+# Reference SQL (DuckDB): the three components furthest from zero per labelled row, component order on ties.
+FALLBACK_REASONS_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    "cells AS (" + " UNION ALL ".join(f"SELECT txn_id, {i} AS pos, '{c}' AS feature, {c} AS value FROM labelled" for i, c in enumerate(COMPONENTS)) + ")",
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY abs(value) DESC, pos) AS rank FROM cells WHERE value IS NOT NULL)",
+    final="SELECT txn_id, CAST(rank AS INTEGER) AS rank, feature, value, 0.1 * abs(value) AS impact, "
+    "CASE WHEN value < 0 THEN 'RISK_INCREASER' ELSE 'RISK_DECREASER' END AS direction FROM ranked WHERE rank <= 3",
+)
