@@ -9,6 +9,7 @@ from txnscope.functions import reasons as R
 from txnscope.operators import explain as EX
 from txnscope.operators import trees as TR
 from txnscope.schema import COMPONENTS, RAW_INPUTS
+from txnscope.plans.scoring import boosted_scores_sql
 from txnscope.sources.tables import LABELLED_ROWS_SQL, labelled_rows, read_table, with_ctes
 
 CHAMPION = "gbt_depth4"
@@ -188,3 +189,19 @@ FALLBACK_REASONS_SQL = with_ctes(
     final="SELECT txn_id, CAST(rank AS INTEGER) AS rank, feature, value, 0.1 * abs(value) AS impact, "
     "CASE WHEN value < 0 THEN 'RISK_INCREASER' ELSE 'RISK_DECREASER' END AS direction FROM ranked WHERE rank <= 3",
 )
+
+# Reference SQL (DuckDB): tier and decision of every labelled row under the champion, from the recursive scores.
+_CHAMPION_SCORES_SQL = (
+    "SELECT txn_id, 1.0 / (1.0 + exp(-margin)) AS p, threshold AS t, "
+    "coalesce(CASE WHEN isnan(review_threshold) THEN NULL ELSE review_threshold END, greatest(0.20, threshold / 2)) AS r "
+    f"FROM scored JOIN model_registry USING (model_name) WHERE model_name = '{CHAMPION}'"
+)
+RISK_TIER_SQL = boosted_scores_sql(
+    "SELECT txn_id, p AS fraud_probability, "
+    "CASE WHEN p < 0.20 THEN 'LOW' WHEN p < 0.60 THEN 'MEDIUM' WHEN p < 0.90 THEN 'HIGH' ELSE 'CRITICAL' END AS risk_level "
+    f"FROM ({_CHAMPION_SCORES_SQL}) s"
+)
+TRIAGE_DECISION_SQL = boosted_scores_sql(
+    "SELECT txn_id, CASE WHEN p >= t THEN 'FLAG_FRAUD' WHEN p >= r THEN 'MANUAL_REVIEW' ELSE 'ALLOW' END AS decision, "
+    f"p >= t AS is_flagged FROM ({_CHAMPION_SCORES_SQL}) s"
+)
