@@ -205,3 +205,47 @@ TRIAGE_DECISION_SQL = boosted_scores_sql(
     "SELECT txn_id, CASE WHEN p >= t THEN 'FLAG_FRAUD' WHEN p >= r THEN 'MANUAL_REVIEW' ELSE 'ALLOW' END AS decision, "
     f"p >= t AS is_flagged FROM ({_CHAMPION_SCORES_SQL}) s"
 )
+
+# Reference SQL (DuckDB): flag and review thresholds of every model under its own setting and each preset.
+_POLICIES_SQL = (
+    "pol AS (SELECT model_name, 'model_default' AS policy, threshold AS t, "
+    "CASE WHEN isnan(review_threshold) THEN NULL ELSE review_threshold END AS r FROM model_registry "
+    "UNION ALL SELECT m.model_name, p.preset_name, p.threshold, CASE WHEN isnan(p.review_threshold) THEN NULL ELSE p.review_threshold END "
+    "FROM model_registry m, threshold_presets p)"
+)
+APPLY_POLICY_SQL = with_ctes(
+    _POLICIES_SQL, final="SELECT model_name, policy, t AS threshold, coalesce(r, greatest(0.20, t / 2)) AS review_threshold FROM pol"
+)
+
+# Reference SQL (DuckDB): decision totals of the champion, and decision counts under every policy.
+TRIAGE_COUNTS_SQL = boosted_scores_sql(
+    "SELECT count(*) AS n_total, count(*) FILTER (WHERE p >= t) AS n_flagged, count(*) FILTER (WHERE p < t AND p >= r) AS n_review, "
+    f"count(*) FILTER (WHERE p < t AND p < r) AS n_allowed FROM ({_CHAMPION_SCORES_SQL}) s"
+)
+TRIAGE_BY_PRESET_SQL = boosted_scores_sql(
+    "SELECT policy, decision, count(*) AS n FROM (SELECT pol.policy, CASE WHEN s.p >= pol.t THEN 'FLAG_FRAUD' "
+    "WHEN s.p >= coalesce(pol.r, greatest(0.20, pol.t / 2)) THEN 'MANUAL_REVIEW' ELSE 'ALLOW' END AS decision "
+    f"FROM ({_CHAMPION_SCORES_SQL}) s, pol WHERE pol.model_name = '{CHAMPION}') d GROUP BY policy, decision",
+    extra=(_POLICIES_SQL,),
+)
+
+# Reference SQL (DuckDB): every labelled row rescored by the champion under each what-if scenario.
+_OVERRIDES_SQL = (
+    "ov AS (SELECT s.scenario_id, "
+    + ", ".join(f"max(o.value) FILTER (WHERE o.field = '{c}' AND o.value IS NOT NULL) AS o_{c}" for c in RAW_INPUTS)
+    + " FROM (SELECT DISTINCT scenario_id FROM whatif_overrides) s LEFT JOIN whatif_overrides o USING (scenario_id) GROUP BY s.scenario_id)"
+)
+_SCENARIO_SOURCE_SQL = (
+    "src AS (SELECT ov.scenario_id AS sid, l.txn_id, "
+    + ", ".join(f"coalesce(o_{c}, l.{c}) AS {c}" for c in RAW_INPUTS)
+    + " FROM labelled l, ov)"
+)
+WHAT_IF_RESCORING_SQL = boosted_scores_sql(
+    "SELECT CAST(sid AS INTEGER) AS scenario_id, txn_id, p AS fraud_probability, "
+    "CASE WHEN p >= t THEN 'FLAG_FRAUD' WHEN p >= r THEN 'MANUAL_REVIEW' ELSE 'ALLOW' END AS decision "
+    "FROM (SELECT sid, txn_id, 1.0 / (1.0 + exp(-margin)) AS p, threshold AS t, "
+    "coalesce(CASE WHEN isnan(review_threshold) THEN NULL ELSE review_threshold END, greatest(0.20, threshold / 2)) AS r "
+    f"FROM scored JOIN model_registry USING (model_name) WHERE model_name = '{CHAMPION}') s",
+    source=_SCENARIO_SOURCE_SQL,
+    extra=(_OVERRIDES_SQL,),
+)
