@@ -258,3 +258,37 @@ COST_OPTIMAL_THRESHOLD_SQL = with_ctes(
     final="SELECT model_name, arg_min(threshold, (500.0 * fn + 25.0 * fp, threshold)) AS threshold, "
     "min(500.0 * fn + 25.0 * fp)::DOUBLE AS total_cost FROM costs GROUP BY model_name",
 )
+
+# Reference SQL (DuckDB): AP and best-F1 threshold of the logged candidates; the eligible tree model
+# with the highest AP is champion, list order on ties.
+SELECT_CHAMPION_SQL = with_ctes(
+    *_BASE,
+    "ap AS (SELECT model_name, CASE WHEN max(n_pos) = 0 THEN NULL ELSE sum(pos * precision) / max(n_pos) END AS ap FROM curve GROUP BY model_name)",
+    "m AS (SELECT * FROM (VALUES ('gbt_prod', 1, true), ('gbt_canary', 2, true), ('lr_shadow', 3, false)) v(model_name, o, eligible))",
+    "j AS (SELECT m.model_name, m.o, m.eligible, a.ap, coalesce(b.best_threshold, 0.5) AS best_threshold "
+    "FROM m LEFT JOIN ap a USING (model_name) LEFT JOIN best b USING (model_name))",
+    final="SELECT model_name, ap, eligible, best_threshold, "
+    "model_name = (SELECT model_name FROM j WHERE eligible ORDER BY ap DESC NULLS LAST, o LIMIT 1) AS is_champion FROM j",
+)
+
+# Reference SQL (DuckDB): the fixed 0.5 threshold and four tuned policies, evaluated per logged model.
+COMPARE_POLICIES_SQL = with_ctes(
+    *_BASE,
+    COST_GRID_SQL,
+    "floors AS (SELECT c.model_name, f2.fl, arg_min(c.threshold, (-c.recall, c.threshold)) AS t "
+    "FROM curve c JOIN (VALUES (0.8::DOUBLE), (0.9::DOUBLE)) f2(fl) ON c.precision >= f2.fl GROUP BY c.model_name, f2.fl)",
+    "cheapest AS (SELECT model_name, arg_min(threshold, (500.0 * fn + 25.0 * fp, threshold)) AS t FROM costs GROUP BY model_name)",
+    "models AS (SELECT DISTINCT model_name FROM pairs)",
+    "th AS (SELECT model_name, 'fixed_050' AS policy, 0.5::DOUBLE AS t FROM models "
+    "UNION ALL SELECT m.model_name, 'max_f1', coalesce(b.best_threshold, 0.5) FROM models m LEFT JOIN best b USING (model_name) "
+    "UNION ALL SELECT m.model_name, 'precision_80', coalesce(f.t, 0.5) FROM models m LEFT JOIN floors f ON f.model_name = m.model_name AND f.fl = 0.8::DOUBLE "
+    "UNION ALL SELECT m.model_name, 'precision_90', coalesce(f.t, 0.5) FROM models m LEFT JOIN floors f ON f.model_name = m.model_name AND f.fl = 0.9::DOUBLE "
+    "UNION ALL SELECT m.model_name, 'cost_optimal', coalesce(c.t, 0.01) FROM models m LEFT JOIN cheapest c USING (model_name))",
+    "cnt AS (SELECT th.model_name, th.policy, th.t, count(*) FILTER (WHERE p.label = 1 AND p.score >= th.t) AS tp, "
+    "count(*) FILTER (WHERE p.label <> 1 AND p.score >= th.t) AS fp, count(*) FILTER (WHERE p.label <> 1 AND p.score < th.t) AS tn, "
+    "count(*) FILTER (WHERE p.label = 1 AND p.score < th.t) AS fn FROM th JOIN pairs p USING (model_name) GROUP BY th.model_name, th.policy, th.t)",
+    final="SELECT model_name, policy, round(t, 4) AS threshold, round(pr, 4) AS precision, round(rc, 4) AS recall, "
+    "round(CASE WHEN pr + rc = 0 THEN 0.0 ELSE 2 * pr * rc / (pr + rc) END, 4) AS f1, round(500.0 * fn + 25.0 * fp, 2)::DOUBLE AS total_cost, "
+    "tp, fp, tn, fn FROM (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS pr, "
+    "CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS rc FROM cnt)",
+)

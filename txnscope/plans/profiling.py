@@ -199,3 +199,10 @@ AMOUNT_ECDF_SQL = with_ctes(
 
 # Reference SQL (DuckDB): the fraud rows' raw inputs without the label.
 CLASS_SLICE_SQL = with_ctes(LABELLED_ROWS_SQL, final="SELECT txn_id, " + ", ".join(RAW_INPUTS) + " FROM labelled WHERE Class = 1")
+
+# Reference SQL (DuckDB): the 25 smallest ids, and the smallest id of each class.
+FIRST_ROWS_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    final="SELECT * FROM (SELECT 'first' AS kind, txn_id, Class, Amount FROM labelled ORDER BY txn_id LIMIT 25) "
+    "UNION ALL SELECT 'class_first', min(txn_id), Class, arg_min(Amount, txn_id) FROM labelled GROUP BY Class",
+)
