@@ -152,18 +152,27 @@ TARGET_CORRELATION_SQL = with_ctes(
     final=" UNION ALL ".join(f"SELECT '{c}' AS feature, corr({c}, Class::DOUBLE) AS r FROM labelled" for c in RAW_INPUTS),
 )
 
-# Reference SQL (DuckDB): class-mean separation in pooled sample deviations, ranked.
-FEATURE_SEPARABILITY_SQL = with_ctes(
-    LABELLED_ROWS_SQL,
+# Reference SQL (DuckDB): class-mean separation in pooled sample deviations, ranked, and its median.
+_SEPARABILITY_SQL = (
     "sep AS ("
     + " UNION ALL ".join(
         f"SELECT '{c}' AS feature, {i} AS pos, abs(avg({c}) FILTER (WHERE Class = 1) - avg({c}) FILTER (WHERE Class = 0)) / "
         f"(sqrt((var_samp({c}) FILTER (WHERE Class = 1) + var_samp({c}) FILTER (WHERE Class = 0)) / 2) + 1e-8) AS separability FROM labelled"
         for i, c in enumerate([*COMPONENTS, "Amount"])
     )
-    + ")",
+    + ")"
+)
+FEATURE_SEPARABILITY_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    _SEPARABILITY_SQL,
     final="SELECT feature, separability, CAST(row_number() OVER (ORDER BY separability DESC NULLS LAST, pos) AS INTEGER) AS rank FROM sep",
 )
+SEPARABILITY_ABOVE_MEDIAN_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    _SEPARABILITY_SQL,
+    final="SELECT feature, separability, median(separability) OVER () AS median_separability, "
+    "separability > median(separability) OVER () AS above_median FROM sep",
+)
 
 # Reference SQL (DuckDB): per-class description of Amount and Time, rounded to 2 decimals.
 DESCRIBE_BY_CLASS_SQL = with_ctes(
@@ -206,3 +215,13 @@ FIRST_ROWS_SQL = with_ctes(
     final="SELECT * FROM (SELECT 'first' AS kind, txn_id, Class, Amount FROM labelled ORDER BY txn_id LIMIT 25) "
     "UNION ALL SELECT 'class_first', min(txn_id), Class, arg_min(Amount, txn_id) FROM labelled GROUP BY Class",
 )
+
+# Reference SQL (DuckDB): Pearson r of every unordered pair of components, later component first.
+COMPONENT_CORRELATION_MATRIX_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    final=" UNION ALL ".join(
+        f"SELECT '{COMPONENTS[a]}' AS feature_a, '{COMPONENTS[b]}' AS feature_b, corr({COMPONENTS[a]}, {COMPONENTS[b]}) AS r FROM labelled"
+        for a in range(len(COMPONENTS))
+        for b in range(a)
+    ),
+)
