@@ -225,3 +225,20 @@ COMPONENT_CORRELATION_MATRIX_SQL = with_ctes(
         for b in range(a)
     ),
 )
+
+# Reference SQL (DuckDB): 48 equal-width bins of hours per class over the class's own range,
+# edge k = k × ((hi − lo) / 48) + lo with the last pinned to hi; a value belongs to the bin whose
+# start it reaches, the last bin also holding its end.
+TIME_DENSITY_HISTOGRAM_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    "r AS (SELECT Class, min(Time / 3600) AS lo0, max(Time / 3600) AS hi0, count(*) AS n FROM labelled GROUP BY Class)",
+    "rr AS (SELECT Class, n, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo, CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r)",
+    "e AS (SELECT Class, k, CASE WHEN k = 48 THEN hi ELSE k * ((hi - lo) / 48) + lo END AS edge FROM rr, range(49) t(k))",
+    "b AS (SELECT l.Class, 1 + (SELECT count(*) FROM e WHERE e.Class = l.Class AND e.k BETWEEN 1 AND 47 AND e.edge <= l.Time / 3600) AS bin "
+    "FROM labelled l)",
+    "counts AS (SELECT Class, bin, count(*) AS n FROM b GROUP BY Class, bin)",
+    final="SELECT rr.Class, CAST(g.bin AS INTEGER) AS bin, s.edge AS bin_start, t.edge AS bin_end, coalesce(c.n, 0) AS n, "
+    "coalesce(c.n, 0) / (rr.n * (t.edge - s.edge)) AS density FROM rr CROSS JOIN range(1, 49) g(bin) "
+    "JOIN e s ON s.Class = rr.Class AND s.k = g.bin - 1 JOIN e t ON t.Class = rr.Class AND t.k = g.bin "
+    "LEFT JOIN counts c ON c.Class = rr.Class AND c.bin = g.bin",
+)
