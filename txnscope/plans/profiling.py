@@ -242,3 +242,16 @@ TIME_DENSITY_HISTOGRAM_SQL = with_ctes(
     "JOIN e s ON s.Class = rr.Class AND s.k = g.bin - 1 JOIN e t ON t.Class = rr.Class AND t.k = g.bin "
     "LEFT JOIN counts c ON c.Class = rr.Class AND c.bin = g.bin",
 )
+
+# Reference SQL (DuckDB): Gaussian kernel density of V14 per class, clipped to its 0.5%–99.5% quantiles,
+# bandwidth s × n^(−1/5), on 1,000 even points from lo − pad to hi + pad (pad = half the range).
+KERNEL_DENSITY_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    "q AS (SELECT quantile_cont(V14, 0.005) AS lo_q, quantile_cont(V14, 0.995) AS hi_q FROM labelled)",
+    "x AS (SELECT Class, least(greatest(V14, lo_q), hi_q) AS x FROM labelled, q)",
+    "st AS (SELECT Class, count(*) AS n, min(x) AS lo, max(x) AS hi, stddev_samp(x) * pow(count(*), -0.2) AS h FROM x GROUP BY Class)",
+    "grid AS (SELECT Class, CAST(i AS INTEGER) AS point, CASE WHEN i = 999 THEN hi + (hi - lo) / 2 "
+    "ELSE i * (((hi + (hi - lo) / 2) - (lo - (hi - lo) / 2)) / 999) + (lo - (hi - lo) / 2) END AS gx, n, h FROM st, range(1000) t(i))",
+    final="SELECT g.Class, g.point, g.gx AS x, sum(exp(-0.5 * ((g.gx - x.x) / g.h) * ((g.gx - x.x) / g.h))) / (g.n * g.h * sqrt(2 * pi())) AS density "
+    "FROM grid g JOIN x USING (Class) GROUP BY g.Class, g.point, g.gx, g.n, g.h",
+)
