@@ -255,3 +255,16 @@ KERNEL_DENSITY_SQL = with_ctes(
     final="SELECT g.Class, g.point, g.gx AS x, sum(exp(-0.5 * ((g.gx - x.x) / g.h) * ((g.gx - x.x) / g.h))) / (g.n * g.h * sqrt(2 * pi())) AS density "
     "FROM grid g JOIN x USING (Class) GROUP BY g.Class, g.point, g.gx, g.n, g.h",
 )
+
+# Reference SQL (DuckDB): five most separating features and the five lowest and highest label correlations.
+TOP_FEATURES_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    _SEPARABILITY_SQL,
+    "corrs AS (" + " UNION ALL ".join(f"SELECT '{c}' AS feature, {i} AS pos, corr({c}, Class::DOUBLE) AS r FROM labelled" for i, c in enumerate(RAW_INPUTS)) + ")",
+    final="SELECT * FROM (SELECT 'top_separability' AS list_name, CAST(row_number() OVER (ORDER BY separability DESC, pos) AS INTEGER) AS rank, "
+    "feature, separability AS value FROM sep) WHERE rank <= 5 "
+    "UNION ALL SELECT * FROM (SELECT 'lowest_correlation', CAST(row_number() OVER (ORDER BY r, pos) AS INTEGER) AS rank, feature, r "
+    "FROM corrs WHERE r IS NOT NULL) WHERE rank <= 5 "
+    "UNION ALL SELECT * FROM (SELECT 'highest_correlation', CAST(row_number() OVER (ORDER BY r DESC, pos) AS INTEGER) AS rank, feature, r "
+    "FROM corrs WHERE r IS NOT NULL) WHERE rank <= 5",
+)
