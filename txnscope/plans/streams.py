@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscope.operators import trees as TR
-from txnscope.schema import REQUEST_SCHEMA
+from txnscope.schema import RAW_INPUTS, REQUEST_SCHEMA
 from txnscope.sources import requests as RQ
 from txnscope.sources.storage import run_dir
 from txnscope.sources.tables import table_path
@@ -36,3 +36,19 @@ def triage_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     target = ST.decision_counts_stream(spark, m, ST.requests_source(base), folder)
     ST.decision_counts_stream(spark, m, ST.requests_source(base), folder)
     return ST.latest_counts(spark, target)
+
+
+def _field_sql(c: str) -> str:
+    kind = f"json_type(payload, '$.\"{c}\"')"
+    return (
+        f"CASE WHEN {kind} IS NULL THEN 0.0 WHEN {kind} IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+        f"THEN CAST(json_extract(payload, '$.\"{c}\"') AS DOUBLE) ELSE NULL END AS {c}"
+    )
+
+
+# Reference SQL (DuckDB): one row per request whose payload is a JSON object, raw fields by exact key:
+# numbers as doubles, absent keys as 0.0, anything else null.
+CONFORM_REQUESTS_SQL = (
+    "SELECT request_id, " + ", ".join(_field_sql(c) for c in RAW_INPUTS) + " FROM (SELECT DISTINCT ON (request_id) request_id, payload "
+    "FROM score_requests) WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'"
+)
