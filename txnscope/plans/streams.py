@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscope.operators import trees as TR
+from txnscope.plans.scoring import boosted_scores_sql
 from txnscope.schema import RAW_INPUTS, REQUEST_SCHEMA
 from txnscope.sources import requests as RQ
 from txnscope.sources.storage import run_dir
@@ -52,3 +53,19 @@ CONFORM_REQUESTS_SQL = (
     "SELECT request_id, " + ", ".join(_field_sql(c) for c in RAW_INPUTS) + " FROM (SELECT DISTINCT ON (request_id) request_id, payload "
     "FROM score_requests) WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'"
 )
+
+# Reference SQL (DuckDB): decision counts over the distinct valid requests scored by the champion,
+# a request's threshold override replacing only the flag threshold.
+_REQUESTS_SQL = (
+    "req AS (SELECT request_id, threshold_override, " + ", ".join(_field_sql(c) for c in RAW_INPUTS) + " FROM "
+    "(SELECT DISTINCT ON (request_id) request_id, payload, threshold_override FROM score_requests) "
+    "WHERE json_valid(payload) AND json_type(payload) = 'OBJECT')"
+)
+TRIAGE_COUNTS_STREAM_SQL = boosted_scores_sql(
+    "SELECT decision, count(*) AS n FROM (SELECT CASE WHEN p >= t THEN 'FLAG_FRAUD' WHEN p >= r THEN 'MANUAL_REVIEW' ELSE 'ALLOW' END AS decision "
+    "FROM (SELECT 1.0 / (1.0 + exp(-s.margin)) AS p, coalesce(q.threshold_override, g.threshold) AS t, "
+    "coalesce(CASE WHEN isnan(g.review_threshold) THEN NULL ELSE g.review_threshold END, greatest(0.20, g.threshold / 2)) AS r "
+    f"FROM scored s JOIN req q ON q.request_id = s.txn_id JOIN g USING (model_name) WHERE s.model_name = '{CHAMPION}')) GROUP BY decision",
+    source="src AS (SELECT 0 AS sid, request_id AS txn_id, " + ", ".join(RAW_INPUTS) + " FROM req)",
+    extra=(_REQUESTS_SQL,),
+)
