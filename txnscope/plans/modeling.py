@@ -92,6 +92,21 @@ def trainable_report(split: DataFrame, columns: set[str]) -> DataFrame:
     return c.select("split", "n_rows", "n_positives", "n_negatives", ((F.col("n_positives") > 0) & (F.col("n_negatives") > 0) & has_inputs).alias("ok"))
 
 
+# Reference SQL (DuckDB): the exact per-class quotas of a 0.2 stratified split, as rows per split.
+# n_test = ceil(0.2 × n) in double arithmetic; class c gets floor(n_test × n_c / n), and the one row
+# left over (if any) goes to the larger remainder, the smaller class id on equal remainders.
+CHECK_TRAINABLE_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    _CLASS_COUNTS_SQL,
+    "t AS (SELECT n, n0, n1, CAST(ceil(0.2::DOUBLE * n) AS BIGINT) AS nt FROM k)",
+    "q AS (SELECT *, (nt * n0) // n AS q0, (nt * n1) // n AS q1, (nt * n0) % n AS r0, (nt * n1) % n AS r1 FROM t)",
+    "qq AS (SELECT n, n0, n1, q0 + CASE WHEN nt - q0 - q1 = 1 AND r0 >= r1 THEN 1 ELSE 0 END AS t0, "
+    "q1 + CASE WHEN nt - q0 - q1 = 1 AND r1 > r0 THEN 1 ELSE 0 END AS t1 FROM q)",
+    final="SELECT 'test' AS split, t0 + t1 AS n_rows, t1 AS n_positives, t0 AS n_negatives, t0 > 0 AND t1 > 0 AS ok FROM qq "
+    "UNION ALL SELECT 'train', n - t0 - t1, n1 - t1, n0 - t0, n0 - t0 > 0 AND n1 - t1 > 0 FROM qq",
+)
+
+
 def require_trainable(report: DataFrame) -> None:
     bad = [r["split"] for r in report.collect() if not r["ok"]]
     if bad:
