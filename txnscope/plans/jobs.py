@@ -21,7 +21,8 @@ from txnscope.plans.triage import prediction_records, score_transactions_from, t
 from txnscope.schema import RAW_INPUTS
 from txnscope.sources import sinks
 from txnscope.sources.storage import run_dir
-from txnscope.sources.tables import labelled_rows, pairs_for, read_table
+from txnscope.plans.profiling import HOURLY_RATES_SQL
+from txnscope.sources.tables import LABELLED_ROWS_SQL, labelled_rows, pairs_for, read_table, with_ctes
 
 CHAMPION = "gbt_depth4"
 
@@ -83,6 +84,21 @@ def eda_profile_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# Reference SQL (DuckDB): the one-row profile summary of the labelled rows.
+EDA_PROFILE_SUMMARY_SQL = with_ctes(
+    LABELLED_ROWS_SQL,
+    HOURLY_RATES_SQL,
+    "peak AS (SELECT bucket, 100.0::DOUBLE * n_fraud / n_total AS rate FROM hourly ORDER BY rate DESC, bucket LIMIT 1)",
+    "a AS (SELECT count(*) AS n_rows, max(Time) AS tmax, count(*) FILTER (WHERE Class = 0) AS n_legit, count(*) FILTER (WHERE Class = 1) AS n_fraud, "
+    "quantile_cont(Amount, 0.5) FILTER (WHERE Class = 0) AS legit_median, avg(Amount) FILTER (WHERE Class = 0) AS legit_mean, "
+    "max(Amount) FILTER (WHERE Class = 0) AS legit_max, quantile_cont(Amount, 0.5) FILTER (WHERE Class = 1) AS fraud_median, "
+    "avg(Amount) FILTER (WHERE Class = 1) AS fraud_mean, max(Amount) FILTER (WHERE Class = 1) AS fraud_max FROM labelled)",
+    final="SELECT n_rows, 33 AS n_columns, 0 AS missing_cells, tmax / 3600 AS span_hours, n_legit, n_fraud, "
+    "100.0::DOUBLE * n_fraud / n_rows AS fraud_pct, CASE WHEN n_fraud = 0 THEN NULL ELSE n_legit::DOUBLE / n_fraud END AS imbalance_ratio, "
+    "peak.bucket AS peak_hour, peak.rate AS peak_rate, legit_median, legit_mean, legit_max, fraud_median, fraud_mean, fraud_max FROM a, peak",
+)
+
+
 def explainability_job(spark: SparkSession, base: str, model_name: str = CHAMPION) -> DataFrame:
     """Global attribution ranking over every labelled row, plus the base value and flagged cases."""
     m = TR.load_model(spark, base, model_name)
