@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 256
+MAX_BUCKETS = 1 << 14
 ROWS_PER_BUCKET = 1 << 20
 
 
@@ -36,14 +37,28 @@ def range_bounds(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
 ) -> list[float]:
-    """Approximate equal-count boundaries of ``col``; one small job, ``max_buckets`` values."""
-    fractions = [i / max_buckets for i in range(1, max_buckets)]
-    n, qs = df.agg(F.count(F.col(col)), F.percentile_approx(col, fractions, 1000)).first()
-    buckets = min(max_buckets, max(1, math.ceil((n or 0) / rows_per_bucket)))
-    if buckets == 1 or not qs:
+    """Approximate equal-count boundaries of ``col``: one count, then one quantile sketch with
+    just the boundaries needed, its accuracy scaled to resolve them."""
+    n = df.agg(F.count(F.col(col))).first()[0] or 0
+    buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
+    if buckets == 1:
         return []
-    picks = [qs[round(i * max_buckets / buckets) - 1] for i in range(1, buckets)]
-    return sorted({float(v) for v in picks})
+    fractions = [i / buckets for i in range(1, buckets)]
+    qs = df.agg(F.percentile_approx(col, fractions, max(1000, 10 * buckets))).first()[0]
+    return sorted({float(v) for v in qs or []})
+
+
+def with_bucket(df: DataFrame, col: str, bounds: list[float], out: str = "_bucket") -> DataFrame:
+    """Add ``out`` = the number of ``bounds`` at or below ``col`` (0 when there are none).
+
+    A few bounds become a small CASE tree; many go through Spark ML's Bucketizer, a JVM
+    binary search, so thousands of buckets stay one cheap expression.
+    """
+    if len(bounds) <= 16:
+        return df.withColumn(out, bucket_of(F.col(col), bounds))
+    splits = [float("-inf"), *bounds, float("inf")]
+    b = Bucketizer(splits=splits, inputCol=col, outputCol=out, handleInvalid="keep")
+    return b.transform(df).withColumn(out, F.col(out).cast("int"))
 
 
 def running_totals(
@@ -58,7 +73,7 @@ def running_totals(
     and ``total_<v>`` (sum over the key group) for each value column.
     """
     bounds = range_bounds(df, order, rows_per_bucket)
-    d = df.withColumn("_bucket", bucket_of(F.col(order), bounds))
+    d = with_bucket(df, order, bounds)
     o = F.col(order).desc() if descending else F.col(order).asc()
     ob = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     within = Window.partitionBy(*keys, "_bucket").orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow)
