@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.common import stored, text_chunks, texts_of
+from txnscope.llm.common import runs_of, stored, text_chunks, texts_of
 from txnscope.llm.components import connected_components
 from txnscope.llm.words import Words, hash_words, mix, shingles
 
@@ -36,6 +36,9 @@ RARE = 0.001
 #: average with a deviation of 2.2, so fewer than 12 is over five deviations away.
 LEAST_AGREEING = 12
 BLOCK = 2048
+#: A document's shingle weights summed over so many parts by hash.  Two documents cannot share more weight
+#: than the lesser sums add up to, which rules out most pairs without their texts.
+PARTS = 128
 _LEVELS = 64
 _KEEP = np.uint64(((1 << 46) - 1) << 6)
 
@@ -151,7 +154,7 @@ def samples(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_texts:
     return out
 
 
-SKETCH = "doc_id long, words binary, sketch binary"
+SKETCH = "doc_id long, words binary, sketch binary, profile binary"
 
 
 def _sketcher(shared):
@@ -160,10 +163,12 @@ def _sketcher(shared):
             for lo, hi, data, offsets in text_chunks(batch.column(1)):
                 words, text, hashes, weights = weighted_shingles(data, offsets, shared.value)
                 drawn = samples(text, hashes, weights, hi - lo)
+                part = text * PARTS + (hashes % np.uint64(PARTS)).astype(np.int64)
+                profiles = np.bincount(part, weights, minlength=(hi - lo) * PARTS).astype(np.uint32).reshape(hi - lo, PARTS)
                 b = words.bounds
                 named = [hashlib.blake2b(words.hashes[b[i] : b[i + 1]].tobytes(), digest_size=16).digest() if b[i] < b[i + 1] else None for i in range(hi - lo)]
-                columns = [batch.column(0).slice(lo, hi - lo), pa.array(named, pa.binary()), pa.array([x.tobytes() for x in drawn], pa.binary())]
-                yield pa.record_batch(columns, names=["doc_id", "words", "sketch"])
+                columns = [batch.column(0).slice(lo, hi - lo), pa.array(named, pa.binary()), *(pa.array([x.tobytes() for x in rows], pa.binary()) for rows in (drawn, profiles))]
+                yield pa.record_batch(columns, names=["doc_id", "words", "sketch", "profile"])
 
     return sketch
 
@@ -210,55 +215,38 @@ def _similar(shared, threshold: float):
     return keep
 
 
-def _rivals(best_only: bool):
-    """Within one block of a band, pairs from different groups whose sketches agree enough.
+def _rivals(threshold: float, best_only: bool):
+    """Within one block of a band, pairs from different groups that may be similar enough.
 
-    Rows come ordered by band and block; ``visits`` marks documents outside the band's main group,
-    which are compared with every block.
+    ``visits`` marks documents outside the band's main group, which are compared with the whole block.
+    With ``best_only`` each of them names its likeliest partner in every other group, not all partners.
     """
 
-    def compare(ids, roots, visits, sketches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        guests = np.flatnonzero(visits)
-        for lo in range(0, len(guests), 64):
-            g = guests[lo : lo + 64]
-            agree = np.zeros((len(g), len(ids)), np.int16)
-            for k in range(SAMPLES):
-                agree += sketches[g, k][:, None] == sketches[None, :, k]
-            if not agree.size:
-                continue
-            agree[roots[g][:, None] == roots[None, :]] = 0
-            if best_only:
-                x, y = np.arange(len(g)), agree.argmax(1)
-                ok = agree[x, y] >= LEAST_AGREEING
-                x, y = x[ok], y[ok]
-            else:
-                x, y = np.nonzero(agree >= LEAST_AGREEING)
-            one, two = ids[g[x]], ids[y]
-            yield np.maximum(one, two), np.minimum(one, two)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(held)
-            drawn = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint32).reshape(len(table), SAMPLES)
-            for a, b in compare(table.column("id").to_numpy(), table.column("root").to_numpy(), table.column("visits").to_numpy(), drawn):
-                yield pa.record_batch([a, b], names=["a", "b"])
-
-        key = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            band, block = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            cuts = np.r_[0, np.flatnonzero((band[1:] != band[:-1]) | (block[1:] != block[:-1])) + 1, len(batch)]
-            for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
-                if held and key != (band[lo], block[lo]):
-                    yield from flush()
-                    held = []
-                key = (band[lo], block[lo])
-                held.append(batch.slice(lo, hi - lo))
-        if held:
-            yield from flush()
+        for table in runs_of(batches, ["band", "block"]):
+            ids, roots = table.column("id").to_numpy(), table.column("root").to_numpy()
+            sketches, profiles = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32).reshape(len(table), -1) for c in ("sketch", "profile"))
+            totals = profiles.sum(1, dtype=np.float64)
+            guests = np.flatnonzero(table.column("visits").to_numpy(zero_copy_only=False))
+            for lo in range(0, len(guests), 64):
+                g = guests[lo : lo + 64]
+                agree = np.zeros((len(g), len(ids)), np.int16)
+                for k in range(SAMPLES):
+                    agree += sketches[g, k][:, None] == sketches[None, :, k]
+                x, y = np.nonzero((agree >= LEAST_AGREEING) & (roots[g][:, None] != roots[None, :]))
+                x = g[x]
+                near = np.minimum(totals[x], totals[y]) >= threshold * np.maximum(totals[x], totals[y])
+                x, y = x[near], y[near]
+                most = np.concatenate([np.minimum(profiles[x[i : i + 4096]], profiles[y[i : i + 4096]]).sum(1, dtype=np.float64) for i in range(0, len(x), 4096)] or [totals[:0]])
+                bound = most / (totals[x] + totals[y] - most)
+                near = bound >= threshold
+                x, y, bound = x[near], y[near], bound[near]
+                if best_only and len(x):
+                    order = np.lexsort((-bound, roots[y], x))
+                    x, y = x[order], y[order]
+                    first = np.r_[True, (x[1:] != x[:-1]) | (roots[y][1:] != roots[y][:-1])]
+                    x, y = x[first], y[first]
+                yield pa.record_batch([np.maximum(ids[x], ids[y]), np.minimum(ids[x], ids[y])], names=["a", "b"])
 
     return run
 
@@ -271,7 +259,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, shared, threshold: float) -> D
     return both.mapInArrow(_similar(shared, threshold), "a long, b long")
 
 
-def _apart(bands: DataFrame, roots: DataFrame, distinct: DataFrame, best_only: bool) -> DataFrame:
+def _apart(bands: DataFrame, roots: DataFrame, distinct: DataFrame, threshold: float, best_only: bool) -> DataFrame:
     """Pairs that share a band, lie in different groups so far and have similar sketches.
 
     A band's largest group is dealt over blocks by id; documents of its other groups visit every block.
@@ -279,13 +267,13 @@ def _apart(bands: DataFrame, roots: DataFrame, distinct: DataFrame, best_only: b
     placed = bands.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
     split = sizes.groupBy("band").agg(F.count("*").alias("groups"), F.max(F.struct("n", "root"))["root"].alias("main"))
-    rows = placed.join(split.where("groups > 1"), "band").join(distinct.select("id", "sketch"), "id")
+    rows = placed.join(split.where("groups > 1"), "band").join(distinct.select("id", "sketch", "profile"), "id")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     visits = F.col("root") != F.col("main")
     block = F.when(visits, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), blocks).cast("int")))
-    dealt = rows.select("band", F.explode(block).alias("block"), "id", "root", visits.alias("visits"), "sketch")
+    dealt = rows.select("band", F.explode(block).alias("block"), "id", "root", visits.alias("visits"), "sketch", "profile")
     dealt = dealt.repartition("band", "block").sortWithinPartitions("band", "block")
-    return dealt.mapInArrow(_rivals(best_only), "a long, b long").distinct()
+    return dealt.mapInArrow(_rivals(threshold, best_only), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -301,7 +289,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = spark.sparkContext.broadcast(word_weights(texts.select("text")))
     sketches = stored(texts.mapInArrow(_sketcher(shared), SKETCH), "sketches")
     worded = sketches.where("words is not null")
-    copies = worded.groupBy("words").agg(F.min("doc_id").alias("id"), F.min("sketch").alias("sketch"))
+    copies = worded.groupBy("words").agg(F.min("doc_id").alias("id"), F.min("sketch").alias("sketch"), F.min("profile").alias("profile"))
     distinct = stored(copies, "distinct-texts")
 
     bands = distinct.select("id", "sketch").mapInArrow(_bands, "id long, band long")
@@ -315,7 +303,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     best_only = True
     while True:
-        found = stored(_apart(shared_bands, roots, distinct, best_only).join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
+        found = stored(_apart(shared_bands, roots, distinct, threshold, best_only).join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
         links = stored(_verified(found, rivals, shared, threshold), "near-links")
         joined = not links.isEmpty()
         if joined:
