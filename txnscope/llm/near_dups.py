@@ -259,7 +259,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, shared, threshold: float) -> D
     return both.mapInArrow(_similar(shared, threshold), "a long, b long")
 
 
-def _apart(bands: DataFrame, roots: DataFrame, distinct: DataFrame, threshold: float, best_only: bool) -> DataFrame:
+def _apart(bands: DataFrame, roots: DataFrame, sketched: DataFrame, threshold: float, best_only: bool) -> DataFrame:
     """Pairs that share a band, lie in different groups so far and have similar sketches.
 
     A band's largest group is dealt over blocks by id; documents of its other groups visit every block.
@@ -267,7 +267,7 @@ def _apart(bands: DataFrame, roots: DataFrame, distinct: DataFrame, threshold: f
     placed = bands.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
     split = sizes.groupBy("band").agg(F.count("*").alias("groups"), F.max(F.struct("n", "root"))["root"].alias("main"))
-    rows = placed.join(split.where("groups > 1"), "band").join(distinct.select("id", "sketch", "profile"), "id")
+    rows = placed.join(split.where("groups > 1"), "band").join(sketched, "id")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     visits = F.col("root") != F.col("main")
     block = F.when(visits, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), blocks).cast("int")))
@@ -295,15 +295,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bands = distinct.select("id", "sketch").mapInArrow(_bands, "id long, band long")
     groups = bands.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     shared_bands = stored(bands.join(groups, "band"), "shared-bands")
-    rivals = texts.join(shared_bands.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    rivals = stored(rivals, "candidate-texts")
+    sharing = stored(shared_bands.select("id").distinct(), "candidates")
+    rivals = stored(texts.join(sharing.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"), "candidate-texts")
+    sketched = stored(distinct.drop("words").join(sharing, "id", "left_semi"), "candidate-sketches")
     pairs = shared_bands.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     tested = stored(pairs, "candidate-pairs")
     roots = connected_components(_verified(tested, rivals, shared, threshold))
 
     best_only = True
     while True:
-        found = stored(_apart(shared_bands, roots, distinct, threshold, best_only).join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
+        found = stored(_apart(shared_bands, roots, sketched, threshold, best_only).join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
         links = stored(_verified(found, rivals, shared, threshold), "near-links")
         joined = not links.isEmpty()
         if joined:
