@@ -34,16 +34,18 @@ def long_form(df: DataFrame, features: list[str], keys: list[str]) -> DataFrame:
     return df.select(*keys, cells.alias("_c")).select(*keys, "_c.feature", "_c.value")
 
 
-def class_balance(df: DataFrame, label: str = "Class") -> DataFrame:
+def class_balance(df: DataFrame, label: str = "Class", both: bool = True) -> DataFrame:
+    """Counts and shares of both classes; without rows of one class it fails, or gives a null ratio if not ``both``."""
     a = df.agg(F.count_if(F.col(label) == 0).alias("n_legit"), F.count_if(F.col(label) == 1).alias("n_fraud"))
     total = F.col("n_legit") + F.col("n_fraud")
     guard = F.when((F.col("n_legit") == 0) | (F.col("n_fraud") == 0), F.raise_error(F.lit("class_balance needs rows of both classes")))
+    ratio = F.try_divide(F.col("n_legit").cast("double"), F.col("n_fraud"))
     return a.select(
         "n_legit",
         "n_fraud",
         (100.0 * F.col("n_legit") / total).alias("legit_pct"),
         (100.0 * F.col("n_fraud") / total).alias("fraud_pct"),
-        F.coalesce(guard.cast("double"), F.col("n_legit") / F.col("n_fraud")).alias("imbalance_ratio"),
+        (F.coalesce(guard.cast("double"), ratio) if both else ratio).alias("imbalance_ratio"),
     )
 
 

@@ -31,7 +31,7 @@ def eda_profile_job(spark: SparkSession, base: str) -> DataFrame:
     """Profile labelled rows: writes the supporting tables and the one-row summary."""
     rows = labelled_rows(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     folder = run_dir(spark, "eda_profile_job")
-    balance = P.class_balance(rows)
+    balance = P.class_balance(rows, both=False)
     hourly = P.hourly_fraud_rate(rows)
     sinks.write_parquet(balance, f"{folder}/class_balance")
     sinks.write_parquet(P.describe_by_class(rows), f"{folder}/describe_by_class")
@@ -144,18 +144,6 @@ def batch_triage_job(spark: SparkSession, base: str, model_name: str = CHAMPION)
 
 def json_records(records: DataFrame) -> DataFrame:
     """Nested prediction records; probability and thresholds rounded to 4 decimals."""
-    def rounded_reasons(c):
-        return F.transform(
-            c,
-            lambda r: F.struct(
-                r["feature"].alias("feature"),
-                F.round(r["value"], 4).alias("value"),
-                F.round(r["shap_impact"], 4).alias("shap_impact"),
-                r["direction"].alias("direction"),
-                r["explanation"].alias("explanation"),
-            ),
-        )
-
     return records.select(
         "transaction_id",
         F.round("fraud_probability", 4).alias("fraud_probability"),
@@ -163,8 +151,8 @@ def json_records(records: DataFrame) -> DataFrame:
         "decision",
         F.round("threshold_used", 4).alias("threshold_used"),
         "is_flagged",
-        rounded_reasons(F.col("top_reasons")).alias("top_reasons"),
-        rounded_reasons(F.col("protective_factors")).alias("protective_factors"),
+        "top_reasons",
+        "protective_factors",
         F.col("narrative").alias("narrative_summary"),
     )
 

@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 
 from txnscope.schema import RAW_INPUTS
 
+#: Only what the JSON standard allows counts as JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 PAYLOAD_STRUCT = ", ".join(f"`{c}` double" for c in RAW_INPUTS)
 
 
 def parsed(df: DataFrame) -> DataFrame:
-    """Adds ``_fields`` (typed values) and ``_keys`` (the object's key map, null when not an object)."""
-    return df.withColumn("_fields", F.from_json("payload", PAYLOAD_STRUCT)).withColumn("_keys", F.from_json("payload", "map<string,string>"))
+    """Adds ``_fields`` (typed values) and ``_keys`` (the object's key map, null when not exactly one object).
+
+    Reading the payload as the only element of an array shows text that follows the object.
+    """
+    alone = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<map<string,string>>", STRICT)
+    keys = F.when(F.size(alone) == 1, F.get(alone, F.lit(0)))
+    return df.withColumn("_fields", F.from_json("payload", PAYLOAD_STRUCT, STRICT)).withColumn("_keys", keys)
 
 
 def is_object() -> Column:
