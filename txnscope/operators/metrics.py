@@ -139,18 +139,18 @@ def evaluate(pairs: DataFrame, keys: list[str], threshold: float = 0.5, min_prec
     )
 
 
-def precision_floor_threshold(curve: DataFrame, keys: list[str], floors: list[float]) -> DataFrame:
+def precision_floor_threshold(curve: DataFrame, keys: list[str], floors: list[float], groups: DataFrame | None = None) -> DataFrame:
     """Per (group, floor): highest recall with precision >= floor, lowest threshold on ties.
 
     No end point here: an unreachable floor gives achieved false, threshold 0.5
-    and recall null.
+    and recall null.  ``groups`` may name groups without a curve, which reach none.
     """
     floor_list = F.array(*[F.lit(float(f)) for f in floors])
     hits = curve.select(*keys, "threshold", "precision", "recall", F.explode(floor_list).alias("min_precision")).where(
         F.col("precision") >= F.col("min_precision")
     )
     best = hits.groupBy(*keys, "min_precision").agg(F.max(F.struct(F.col("recall"), (-F.col("threshold")).alias("neg_t"))).alias("_b"))
-    groups = curve.select(*keys).distinct().select(*keys, F.explode(floor_list).alias("min_precision"))
+    groups = (curve.select(*keys).distinct() if groups is None else groups).select(*keys, F.explode(floor_list).alias("min_precision"))
     out = groups.join(best, [*keys, "min_precision"], "left")
     achieved = F.col("_b").isNotNull()
     return out.select(

@@ -13,6 +13,7 @@ checked on load and the packed arrays travel with the task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -258,6 +259,19 @@ def ensemble_margin(packed: list[PackedTree], base_margin: float, x: np.ndarray)
     return total
 
 
+def visited_nodes(t: PackedTree, x: np.ndarray) -> Iterator[np.ndarray]:
+    """Level by level, the nodes of one tree that rows reach; a row that has reached its leaf is left out."""
+    node = np.zeros(len(x), dtype=np.int64)
+    yield node
+    for _ in range(t.depth):
+        inner = ~t.is_leaf[node]
+        x, node = x[inner], node[inner]
+        value = x[np.arange(len(x)), t.feature[node]]
+        go_left = np.where(np.isnan(value), t.missing_left[node], value < t.split[node])
+        node = np.where(go_left, t.left[node], t.right[node])
+        yield node
+
+
 def with_margin(model: ScoringModel, inputs: DataFrame) -> DataFrame:
     """``inputs`` (holding the model's input columns) plus ``margin``, the log-odds."""
     if not model.is_tree:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnscope.operators.shipping import ship_by_value
-from txnscope.operators.trees import ScoringModel, ensemble_margin, pack_trees
+from txnscope.operators.trees import ScoringModel, ensemble_margin, pack_trees, visited_nodes
 
 MAX_PATH_FEATURES = 16
 
@@ -97,9 +97,11 @@ def build_tables(model: ScoringModel, covers=None) -> list[TreeTables]:
                 zs = np.array([z[f] for f in feats])
                 leaves.append(LeafPath(feats, [steps[f] for f in feats], pattern_table(zs, n.leaf_value)))
                 return
-            parent = cover(n)
+            # A node that no background row reaches keeps its stored covers.
+            weigh = cover if cover(n) > 0 else (lambda node: node.cover)
+            parent = weigh(n)
             for child, left in ((n.left, True), (n.right, False)):
-                ratio = cover(tree[child]) / parent if parent > 0 else 0.0
+                ratio = weigh(tree[child]) / parent if parent > 0 else 0.0
                 walk(child, path + [(nid, left, ratio)])
 
         walk(0, [])
@@ -137,12 +139,35 @@ def expected_value(model: ScoringModel, covers=None) -> float:
     """base_margin plus each tree's cover-weighted mean leaf value."""
     total = model.base_margin
     for t_idx, tree in enumerate(model.trees):
-        cv = (lambda n: covers.get((t_idx, n.node_id), n.cover)) if covers else (lambda n: n.cover)
+        recounted = covers and covers.get((t_idx, 0), tree[0].cover) > 0
+        cv = (lambda n: covers.get((t_idx, n.node_id), n.cover)) if recounted else (lambda n: n.cover)
         root = cv(tree[0])
         total += sum(n.leaf_value * cv(n) / root for n in tree.values() if n.is_leaf)
     return total
 
 
+def background_covers(model: ScoringModel, inputs: DataFrame) -> DataFrame:
+    """(tree, node_id, n): how many rows of ``inputs`` reach each node of the ensemble, 0 included.
+
+    Each task adds up its own rows, so the shuffle carries one row per node and task.
+    """
+    packed = pack_trees(model)
+    names = model.feature_names
+
+    def run(batches):
+        visits = [np.zeros(len(t.feature), dtype=np.int64) for t in packed]
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=float, na_value=np.nan)
+            for t, seen in zip(packed, visits, strict=True):
+                for node in visited_nodes(t, x):
+                    seen += np.bincount(node, minlength=len(seen))
+        for i, (tree, seen) in enumerate(zip(model.trees, visits, strict=True)):
+            ids = np.array(sorted(tree))
+            yield pd.DataFrame({"tree": i, "node_id": ids, "n": seen[ids]})
+
+    return inputs.select(*names).mapInPandas(run, "tree int, node_id int, n long").groupBy("tree", "node_id").agg(F.sum("n").alias("n"))
+
+
 def shap_columns(model: ScoringModel) -> list[str]:
     return [f"shap_{i}" for i in range(len(model.feature_names))]
 

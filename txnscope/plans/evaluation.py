@@ -7,9 +7,10 @@ that transaction's fraud label; every metric below is computed from it.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txnscope.functions.reasons import risk_tier
 from txnscope.operators import metrics, policies
 from txnscope.sources import sinks
 from txnscope.sources.storage import run_dir
@@ -68,11 +69,16 @@ def error_rates(spark: SparkSession, base: str) -> DataFrame:
 def recall_at_precision(spark: SparkSession, base: str, min_precision: float = 0.8) -> DataFrame:
     curve = metrics.threshold_curve(pairs_for(spark, base), M)
     r = curve.groupBy(*M).agg(metrics.recall_at_precision_column(min_precision).alias("recall"))
+    r = logged_models(spark, base).join(r, M, "left")
+    if min_precision <= 1:
+        r = r.fillna(0.0, ["recall"])
     return r.select("model_name", F.lit(float(min_precision)).alias("min_precision"), "recall")
 
 
 def evaluate_scores(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.evaluate(pairs_for(spark, base), M)
+    """One evaluation record per logged model; one without usable scores has counts of 0 and a null ap."""
+    e = logged_models(spark, base).join(metrics.evaluate(pairs_for(spark, base), M), M, "left")
+    return e.fillna(0, ["n", "n_positives", "best_f1", "f1_at_05", "recall_at_p80", "tn", "fp", "fn", "tp"]).fillna(0.5, ["best_threshold"])
 
 
 def best_f1_threshold(spark: SparkSession, base: str) -> DataFrame:
@@ -94,25 +100,25 @@ def curves_by_model(spark: SparkSession, base: str) -> DataFrame:
 
 def precision_floor_threshold(spark: SparkSession, base: str) -> DataFrame:
     curve = metrics.threshold_curve(pairs_for(spark, base), M)
-    return metrics.precision_floor_threshold(curve, M, [0.8, 0.9])
+    return metrics.precision_floor_threshold(curve, M, [0.8, 0.9], logged_models(spark, base))
 
 
 def cost_curve(spark: SparkSession, base: str) -> DataFrame:
-    return policies.cost_curve(pairs_for(spark, base), M)
+    return policies.cost_curve(pairs_for(spark, base), M, groups=logged_models(spark, base))
 
 
 def cost_optimal_threshold(spark: SparkSession, base: str) -> DataFrame:
-    return policies.cost_optimal_threshold(policies.cost_curve(pairs_for(spark, base), M), M)
+    return policies.cost_optimal_threshold(cost_curve(spark, base), M)
 
 
 def evaluate_threshold(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
-    return policies.evaluate_threshold(pairs_for(spark, base), M, threshold)
+    return policies.evaluate_threshold(pairs_for(spark, base), M, threshold, groups=logged_models(spark, base))
 
 
 def compare_policies(spark: SparkSession, base: str) -> DataFrame:
     """The five alert policies of every logged model, written as the run's policy table."""
     pairs = pairs_for(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
-    table = policies.compare_policies(pairs, M)
+    table = policies.compare_policies(pairs, M, logged_models(spark, base))
     out = sinks.write_parquet(table, f"{run_dir(spark, 'compare_policies')}/policy_table")
     pairs.unpersist()
     return spark.read.parquet(out)
@@ -140,6 +146,66 @@ def ap_by_merchant(spark: SparkSession, base: str, model: str = "gbt_prod") -> D
     return out.where(F.col("n_positives") > 0).select("merchant_id", "n", "n_positives", "ap")
 
 
+def tier_fraud_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Observed fraud rate and mean score of each risk tier, per logged model."""
+    fraud = F.count_if(F.col("label") == 1)
+    return pairs_for(spark, base).groupBy("model_name", risk_tier(F.col("score")).alias("risk_level")).agg(
+        F.count(F.lit(1)).alias("n"), fraud.alias("n_fraud"), (fraud / F.count(F.lit(1))).alias("fraud_rate"), F.avg("score").alias("mean_score")
+    )
+
+
+def merchant_policy_thresholds(spark: SparkSession, base: str, model: str = "gbt_prod") -> DataFrame:
+    """What each merchant would save if the alert policies were tuned on its own transactions.
+
+    The five global thresholds become constants, so their cost is one plain aggregate per merchant.
+    """
+    log = read_score_log(spark, base).where(F.col("model_name") == model)
+    found = evaluation_pairs(log, labelled_rows(spark, base), ("merchant_id",))
+    pairs = spark.read.parquet(sinks.write_parquet(found, f"{run_dir(spark, 'merchant_policy_thresholds')}/pairs"))
+    overall = {r["policy"]: r["threshold"] for r in policies.policy_counts(pairs, M).collect()}
+    if not overall:
+        overall = dict.fromkeys(policies.POLICIES, 0.5)
+    fraud = F.col("label") == 1
+
+    def cost(threshold: float) -> Column:
+        flagged = F.col("score") >= F.lit(threshold)
+        return policies.COST_FN * F.count_if(fraud & ~flagged) + policies.COST_FP * F.count_if(~fraud & flagged)
+
+    rows = [F.struct(F.lit(p).alias("policy"), F.lit(t).alias("global_threshold"), cost(t).alias("global_cost")) for p, t in overall.items()]
+    at_global = pairs.groupBy("merchant_id").agg(F.array(*rows).alias("_g"), F.count_if(fraud).alias("_frauds")).where("_frauds > 0")
+    at_global = at_global.select("merchant_id", F.explode("_g").alias("_g")).select("merchant_id", "_g.*")
+    own = policies.policy_counts(pairs, ["merchant_id"])
+    own = own.withColumn("total_cost", policies.COST_FN * F.col("fn") + policies.COST_FP * F.col("fp"))
+    return at_global.join(own, ["merchant_id", "policy"]).select(
+        "merchant_id", "policy", "threshold", "global_threshold", "total_cost", "global_cost", (F.col("global_cost") - F.col("total_cost")).alias("saving")
+    )
+
+
+def challenger_review_job(spark: SparkSession, base: str, production: str = "gbt_prod") -> DataFrame:
+    """Compare every other logged model with the production model on the transactions that both scored."""
+    pairs = pairs_for(spark, base)
+    prod = pairs.where(F.col("model_name") == production).select("txn_id", F.col("score").alias("prod_score"))
+    both = pairs.where(F.col("model_name") != production).join(prod, "txn_id").select(F.col("model_name").alias("challenger"), "label", "score", "prod_score")
+    common = spark.read.parquet(sinks.write_parquet(both, f"{run_dir(spark, 'challenger_review_job')}/common"))
+
+    ranked = {"prod_ap": F.col("prod_score"), "challenger_ap": F.col("score")}
+    sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), score.alias("score")) for side, score in ranked.items()]))
+    scores = common.select("challenger", "label", sides.alias("_s")).select("challenger", "label", "_s.*")
+    keys = ["challenger", "side"]
+    ap = metrics.threshold_curve(scores, keys).groupBy(*keys).agg(metrics.ap_column().alias("ap"))
+    ap = ap.groupBy("challenger").agg(*[F.max(F.when(F.col("side") == s, F.col("ap"))).alias(s) for s in ranked])
+
+    fraud, new, old = F.col("label") == 1, F.col("score") >= 0.5, F.col("prod_score") >= 0.5
+    counts = {"n_fraud": fraud, "fraud_gained": fraud & new & ~old, "fraud_lost": fraud & old & ~new, "alarms_added": ~fraud & new & ~old, "alarms_removed": ~fraud & old & ~new}
+    changes = common.groupBy("challenger").agg(F.count(F.lit(1)).alias("n_common"), *[F.count_if(c).alias(name) for name, c in counts.items()])
+    models = logged_models(spark, base).where(F.col("model_name") != production).select(F.col("model_name").alias("challenger"))
+    out = models.join(changes, "challenger", "left").join(ap, "challenger", "left").fillna(0, ["n_common", *counts])
+    cost = policies.COST_FN * (F.col("fraud_lost") - F.col("fraud_gained")) + policies.COST_FP * (F.col("alarms_added") - F.col("alarms_removed"))
+    return out.select(
+        "challenger", "n_common", "n_fraud", "prod_ap", "challenger_ap", "fraud_gained", "fraud_lost", "alarms_added", "alarms_removed", cost.alias("cost_change")
+    )
+
+
 def select_champion(spark: SparkSession, base: str, candidates: tuple[str, ...] = ("gbt_prod", "gbt_canary"), others: tuple[str, ...] = ("lr_shadow",)) -> DataFrame:
     """AP of each logged model; the eligible tree model with the highest AP wins, list order on ties."""
     names = [*candidates, *others]
@@ -292,3 +358,11 @@ COMPARE_POLICIES_SQL = with_ctes(
     "tp, fp, tn, fn FROM (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS pr, "
     "CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS rc FROM cnt)",
 )
+
+# Reference SQL (DuckDB): fraud rate and mean score per model and risk tier.
+TIER_FRAUD_RATES_SQL = with_ctes(
+    LABELLED_ROWS_SQL, EVALUATION_PAIRS_SQL,
+    final="SELECT model_name, CASE WHEN score < 0.2 THEN 'LOW' WHEN score < 0.6 THEN 'MEDIUM' WHEN score < 0.9 THEN 'HIGH' ELSE 'CRITICAL' END AS risk_level, "
+    "count(*) AS n, count(*) FILTER (WHERE label = 1) AS n_fraud, count(*) FILTER (WHERE label = 1) / count(*) AS fraud_rate, avg(score) AS mean_score "
+    "FROM pairs GROUP BY ALL",
+)

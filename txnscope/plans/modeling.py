@@ -10,6 +10,7 @@ once its outputs are written; outputs go to a fresh run folder.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -188,6 +189,14 @@ def baseline_training_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def logistic_coefficients(spark: SparkSession, base: str) -> DataFrame:
+    """Coefficients and intercept of the baseline job's model, which learns from the training split alone."""
+    split, train, _ = _split(_validated(spark, base))
+    table = LG.coefficient_table(spark, fit_logistic_model(train, "logit_baseline"))
+    split.unpersist()
+    return table
+
+
 def imbalance_comparison_job(spark: SparkSession, base: str, strategies: tuple[str, ...] = ("smote", "undersample", "class_weight")) -> DataFrame:
     """Each strategy resamples or weights the training rows only; all are scored on one test split."""
     rows = _validated(spark, base)
@@ -231,6 +240,12 @@ def imbalance_comparison_job(spark: SparkSession, base: str, strategies: tuple[s
     return spark.read.parquet(out)
 
 
+def strategy_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The rebalancing strategies by rank, as a rounded report table."""
+    metrics = [F.round(c, 4).alias(c) for c in ("ap", "best_f1", "f1_at_05", "recall_at_p80")]
+    return imbalance_comparison_job(spark, base).select("rank", "strategy", *metrics, "train_rows", "train_positives", "winner")
+
+
 def _fit_boosted(spark: SparkSession, rows: DataFrame, profile: B.BoostingProfile, name: str, folder: str) -> TR.ScoringModel:
     scaler = fit_scaler(rows)
     counts = S.class_counts(rows)
@@ -292,6 +307,33 @@ def cross_validate(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def oof_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """One evaluation over the out-of-fold scores of all folds together."""
+    oof = out_of_fold_scores(spark, labelled_rows(spark, base), B.DEPTHWISE, run_dir(spark, "oof_evaluation"))
+    return MT.evaluate(oof.withColumn("pool", F.lit("all")), ["pool"]).select("n", "n_positives", "ap", "best_f1", "best_threshold", "recall_at_p80")
+
+
+def oof_policy_job(spark: SparkSession, base: str) -> DataFrame:
+    """Tune the alert policies on out-of-fold scores of the training rows and report them on the test rows.
+
+    The test rows meet the finished model and thresholds once; they choose nothing.
+    """
+    rows = _validated(spark, base)
+    split, train, test = _split(rows)
+    require_trainable(trainable_report(split, set(rows.columns)))
+    folder = run_dir(spark, "oof_policy_job")
+    oof = out_of_fold_scores(spark, train, B.DEPTHWISE, folder).withColumn("model", F.lit("champion"))
+    thresholds = {r["policy"]: r["threshold"] for r in PL.policy_counts(oof, ["model"]).collect()}
+    m = _fit_boosted(spark, train, B.DEPTHWISE, "champion", f"{folder}/spark_model")
+    m.threshold = thresholds["max_f1"]
+    save_model(spark, m, f"{folder}/model")
+    scores = sinks.write_parquet(scored_pairs(m, test, "champion"), f"{folder}/test_scores")
+    split.unpersist()
+    pairs = spark.read.parquet(scores)
+    parts = [PL.evaluate_threshold(pairs, ["model"], t).select(F.lit(p).alias("policy"), "*").drop("model") for p, t in thresholds.items()]
+    return spark.read.parquet(sinks.write_parquet(reduce(DataFrame.unionByName, parts), f"{folder}/policies"))
+
+
 def cv_summary_from(folds: DataFrame) -> DataFrame:
     return folds.agg(
         F.count(F.lit(1)).cast("int").alias("n_folds"),

@@ -39,6 +39,14 @@ def triage_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     return ST.latest_counts(spark, target)
 
 
+def hourly_decisions_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Decisions per hour of the transaction; the second run restarts from the checkpoint and must add nothing."""
+    m = TR.load_model(spark, base, CHAMPION)
+    folder = run_dir(spark, "hourly_decisions_stream")
+    ST.hourly_decisions_stream(spark, m, ST.requests_source(base), folder)
+    return ST.latest_counts(spark, ST.hourly_decisions_stream(spark, m, ST.requests_source(base), folder))
+
+
 def _field_sql(c: str) -> str:
     kind = f"json_type(payload, '$.\"{c}\"')"
     return (
@@ -69,3 +77,13 @@ TRIAGE_COUNTS_STREAM_SQL = boosted_scores_sql(
     source="src AS (SELECT 0 AS sid, request_id AS txn_id, " + ", ".join(RAW_INPUTS) + " FROM req)",
     extra=(_REQUESTS_SQL,),
 )
+
+# Reference SQL (DuckDB): the same decisions by elapsed hour of the transaction.
+HOURLY_DECISIONS_STREAM_SQL = boosted_scores_sql(
+    "SELECT CAST(floor(Time / 3600) AS BIGINT) AS hour, decision, count(*) AS n FROM (SELECT Time, CASE WHEN p >= t THEN 'FLAG_FRAUD' WHEN p >= r THEN 'MANUAL_REVIEW' ELSE 'ALLOW' END AS decision "
+    "FROM (SELECT q.Time, 1.0 / (1.0 + exp(-s.margin)) AS p, coalesce(q.threshold_override, g.threshold) AS t, "
+    "coalesce(CASE WHEN isnan(g.review_threshold) THEN NULL ELSE g.review_threshold END, greatest(0.20, g.threshold / 2)) AS r "
+    f"FROM scored s JOIN req q ON q.request_id = s.txn_id JOIN g USING (model_name) WHERE s.model_name = '{CHAMPION}')) GROUP BY ALL",
+    source="src AS (SELECT 0 AS sid, request_id AS txn_id, " + ", ".join(RAW_INPUTS) + " FROM req)",
+    extra=(_REQUESTS_SQL,),
+)
