@@ -51,8 +51,11 @@ def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def text_chunks(column: pa.Array, max_bytes: int = 1 << 20, max_rows: int = 4096) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of whole texts of about ``max_bytes``: first row, end row, bytes, offsets."""
+def text_chunks(column: pa.Array, max_bytes: int = 1 << 18, max_rows: int = 4096) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of whole texts of about ``max_bytes``: first row, end row, bytes, offsets.
+
+    Working arrays take up to a hundred bytes for each byte of text, and a Python worker keeps what it once used.
+    """
     if not len(column):
         return
     data, offsets = texts_of(column)
