@@ -13,7 +13,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from txnscope.llm import bpe, exact_dedup, language, license_scan, near_dups, packing, toxicity
+from txnscope.llm import bpe, exact_dedup, language, license_scan, near_dups, packing, queries, toxicity
+from txnscope.llm.common import read_table
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 DOCS = "doc_id long, text string, key string, words string, root long"
@@ -89,7 +90,7 @@ def test_packed_pieces_hold_every_token_once(spark, odd_texts):
         pieces = sorted(docs[i], key=lambda r: r["piece"])
         assert sum(r["length"] for r in pieces) == len(ids) and all(r["length"] == 256 for r in pieces[1:])
         for r in pieces:
-            assert r["ids_crc32"] == zlib.crc32(ids[r["start"] : r["start"] + r["length"]].tobytes())
+            assert r["ids"] == ids[r["start"] : r["start"] + r["length"]].tolist()
     for places in sequences.values():
         at = 0
         for offset, length in sorted(places):
@@ -98,6 +99,13 @@ def test_packed_pieces_hold_every_token_once(spark, odd_texts):
         assert at <= 256
 
 
+def test_checksums_are_of_the_packed_ids(spark, sf0001):
+    pieces = {(r["doc_id"], r["piece"]): r for r in packing.pack_documents(read_table(spark, sf0001, "documents"), VOCABULARY).collect()}
+    rows = queries.packed_sequences(spark, sf0001).collect()
+    assert len(rows) == len(pieces) > 0
+    assert all(r["ids_crc32"] == zlib.crc32(np.array(pieces[r["doc_id"], r["piece"]]["ids"], "<u4").tobytes()) for r in rows)
+
+
 def test_near_copies_are_grouped_and_others_left_alone(spark):
     rng = random.Random(3)
     texts = []

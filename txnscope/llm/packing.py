@@ -9,7 +9,6 @@ ranks the pieces of each length and looks up their places in the plan.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -92,9 +91,12 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_LENGTH) -> l
 
 
 def _cutter(shared, capacity: int):
+    """Cut texts into pieces of token ids, packed into two bytes each where the vocabulary allows it."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, special, _ = read_vocabulary(shared.value)
         encoder = tiktoken.Encoding("documents", pat_str=_SPLIT, mergeable_ranks=ids_of, special_tokens=special)
+        kind = "<u2" if encoder.max_token_value < 1 << 16 else "<u4"
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             ids = batch.column(0).to_pylist()
@@ -102,20 +104,27 @@ def _cutter(shared, capacity: int):
                 raw, rows = data.tobytes(), []
                 for i in range(hi - lo):
                     text = raw[offsets[i] : offsets[i + 1]].decode("utf-8", "replace")
-                    tokens = np.append(encoder.encode_to_numpy(text, allowed_special="all"), END).astype("<u4")
+                    tokens = np.append(encoder.encode_to_numpy(text, allowed_special="all"), END).astype(kind)
                     first = (len(tokens) - 1) % capacity + 1
                     bounds = [0, *range(first, len(tokens) + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                        rows.append((ids[lo + i], piece, a, b - a, zlib.crc32(tokens[a:b].tobytes()), part, int(seen[b - a])))
+                        rows.append((ids[lo + i], piece, a, b - a, tokens[a:b].tobytes(), part, int(seen[b - a])))
                         seen[b - a] += 1
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PIECE_TYPES, strict=True)], names=_PIECE_NAMES)
 
     return cut
 
 
-_PIECE_NAMES = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"]
-_PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
-PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, part long, nth long"
+_PIECE_NAMES = ["doc_id", "piece", "start", "length", "packed", "part", "nth"]
+_PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+PIECE = "doc_id long, piece int, start long, length long, packed binary, part long, nth long"
+
+
+def _ids(packed: pa.Array, sizes: np.ndarray) -> pa.Array:
+    """Unpack token ids into lists of ``sizes`` integers."""
+    raw = b"".join(packed.to_pylist())
+    ids = np.frombuffer(raw, f"<u{len(raw) // int(sizes.sum())}").astype(np.int32)
+    return pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()].astype(np.int32), ids)
 
 
 def _placer(shared):
@@ -124,12 +133,12 @@ def _placer(shared):
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length, rank, sequence, each, offset = shared.value.T
         keys = (length << 48) | rank
-        for batch in batches:
+        for batch in (b.slice(i, 1024) for b in batches for i in range(0, len(b), 1024)):
             size, at = batch.column(3).to_numpy(), batch.column(5).to_numpy()
             i = np.searchsorted(keys, (size << 48) | at, "right") - 1
             past = at - rank[i]
-            columns = [*batch.columns[:5], sequence[i] + past // each[i], offset[i] + past % each[i] * size]
-            yield pa.record_batch(columns, names=[*_PIECE_NAMES[:5], "sequence_id", "offset"])
+            columns = [*batch.columns[:4], sequence[i] + past // each[i], offset[i] + past % each[i] * size, _ids(batch.column(4), size)]
+            yield pa.record_batch(columns, names=[*_PIECE_NAMES[:4], "sequence_id", "offset", "ids"])
 
     return place
 
@@ -139,8 +148,8 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = SEQUEN
 
     Only a document longer than a sequence is cut, into full sequences after a first piece that may be
     shorter.  Returns one row per piece: ``doc_id``, ``piece``, ``start`` (tokens of the document before
-    it), ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit integers), ``sequence_id`` and
-    ``offset``.  A null or empty text is the end token alone.  Ids may repeat or be null; other columns
+    it), ``length``, ``sequence_id``, ``offset`` and ``ids``, its tokens: a sequence is the ids of its
+    pieces in the order of their offsets.  A null or empty text is the end token alone.  Ids may repeat or be null; other columns
     are ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -152,5 +161,5 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = SEQUEN
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     ranked = pieces.join(before, ["length", "part"]).select(*_PIECE_NAMES[:5], (F.col("before") + F.col("nth")).alias("rank"))
-    out = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    out = "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids array<int>"
     return ranked.mapInArrow(_placer(spark.sparkContext.broadcast(plan)), out)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +47,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace token ids by their CRC-32 as little-endian 32-bit integers."""
+    for batch in batches:
+        sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch.column("ids")]
+        kept = batch.drop_columns(["ids"])
+        yield pa.record_batch([*kept.columns[:4], pa.array(sums, pa.int64()), *kept.columns[4:]], names=[*kept.schema.names[:4], "ids_crc32", *kept.schema.names[4:]])
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, folder, "documents"), vocabulary_path())
+    """Places of all documents in training sequences of 2048 tokens, with a checksum of each piece's token ids."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), vocabulary_path())
+    return pieces.mapInArrow(_checksums, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
