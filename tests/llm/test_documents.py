@@ -158,6 +158,16 @@ def test_license_phrases_and_notices(spark):
     assert [m["label"] for m in got[2]["matches"]] == ["cc-by-nc"]
 
 
+def test_wrapped_notices_are_found_with_their_lines(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files"
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n#\n# are met:"
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License"
+    far = "Released\n" + "some other words\n" * 9 + "under the mit"
+    texts = [f"Title\n\n{mit}\nEnd", bsd, f"{gpl}\n\nmore\n{gpl.replace(chr(10), ' ')}", far]
+    got = {r["doc_id"]: [(m["label"], m["share"], m["first_line"], m["last_line"]) for m in r["matches"]] for r in license_scan.scan_licenses(table(spark, texts)).collect()}
+    assert got == {0: [("mit", 1.0, 2, 3)], 1: [("bsd", 1.0, 0, 3)], 2: [("gpl", 1.0, 0, 1), ("gpl", 1.0, 4, 4)], 3: []}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, ["x"]).limit(0)
     assert exact_dedup.copies(docs).count() == near_dups.near_duplicates(docs).count() == 0
