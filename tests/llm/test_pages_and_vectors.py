@@ -32,6 +32,18 @@ def test_links_equal_brute_force(spark):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i in range(9000, 9004))
 
 
+def test_links_between_dense_clumps_count(spark):
+    rng = np.random.default_rng(2)
+    axes = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+    centres = np.array([axes[0], 0.93 * axes[0] + np.sqrt(1 - 0.93**2) * axes[1]])
+    x = np.repeat(centres, 40, 0) + rng.standard_normal((80, 64)) * 0.0125
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert links.min() > 40
+    rows = embedding_links.link_groups(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in rows} == {i: (n, 0) for i, n in enumerate(links.tolist())}
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("html"))
     left = warc_fixity.warc_records(pages)

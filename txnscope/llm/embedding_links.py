@@ -4,7 +4,8 @@ Equal vectors collapse first.  Random hyperplanes order the rest several times,
 orders start the graph.  Then vectors that share a neighbour are compared, round after round, and each
 keeps its nearest ones, until hardly any list changes.  Links that reach the threshold join vectors into
 groups.  A list full of links may hide more of them, so lists grow to the whole group: its members are
-compared with each other in blocks, and every link inside a group counts.
+compared with each other in blocks, and every link inside a group counts.  Before that, vectors whose lists
+are full of links look for their nearest neighbours outside their own group, until no such link is left.
 """
 
 from __future__ import annotations
@@ -61,44 +62,46 @@ def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sides = (x @ planes > 0).reshape(len(x), ORDERS, 32)
             codes = sides @ (1 << np.arange(32, dtype=np.int64))
             for k in range(ORDERS):
-                batch_ids = table.column("id").combine_chunks()
-                columns = [np.full(len(x), k), _column(table, "width").astype(np.int64), codes[:, k], batch_ids, table.column("vec").combine_chunks()]
-                yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["nth", "width", "code", "id", "vec"])
+                kept = [table.column(c).combine_chunks() for c in ("id", "group", "vec")]
+                columns = [np.full(len(x), k), _column(table, "width").astype(np.int64), codes[:, k], *kept]
+                yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["nth", "width", "code", "id", "group", "vec"])
 
 
 def _edges(ids: np.ndarray, others: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([ids, others, cosines], names=["id", "other", "cosine"])
 
 
-def _nearest(ids: np.ndarray, x: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The nearest neighbours of each vector within a window."""
+def _nearest(ids: np.ndarray, groups: np.ndarray, x: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The nearest neighbours of each vector within a window, outside its own group."""
     k = min(NEIGHBOURS, len(ids) - 1)
     if k > 0:
         cosines = x @ x.T
-        np.fill_diagonal(cosines, -2)
+        cosines[groups[:, None] == groups[None, :]] = -2
         near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        yield _edges(np.repeat(ids, k), ids[near].reshape(-1), np.take_along_axis(cosines, near, 1).reshape(-1))
+        best = np.take_along_axis(cosines, near, 1).reshape(-1)
+        other = best > -2
+        yield _edges(np.repeat(ids, k)[other], ids[near].reshape(-1)[other], best[other])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each run of WINDOW vectors in an order; runs overlap by half."""
     last: tuple | None = None
     for table in runs_of(batches, ["nth", "width"], WINDOW // 2):
-        key, ids, x = (table["nth"][0].as_py(), table["width"][0].as_py()), _column(table, "id"), _units(table)
+        key, run = (table["nth"][0].as_py(), table["width"][0].as_py()), (_column(table, "id"), _column(table, "group"), _units(table))
         if last and last[0] == key:
-            yield from _nearest(np.r_[last[1], ids], np.r_[last[2], x])
-        elif len(ids) > 1:
-            yield from _nearest(ids, x)
-        last = (key, ids, x)
+            yield from _nearest(*(np.concatenate(both) for both in zip(last[1], run, strict=True)))
+        else:
+            yield from _nearest(*run)
+        last = (key, run)
 
 
 def _shared_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the vectors that meet at one neighbour; report pairs nearer than the farthest one a list holds."""
     for table in runs_of(batches, ["hub"], WINDOW):
         if len(table) > 1:
-            ids, x, floor = _column(table, "id"), _units(table), _column(table, "floor")
+            ids, groups, x, floor = _column(table, "id"), _column(table, "group"), _units(table), _column(table, "floor")
             cosines = x @ x.T
-            a, b = np.nonzero((cosines > floor[:, None] + 1e-12) & (ids[:, None] != ids[None, :]))
+            a, b = np.nonzero((cosines > floor[:, None] + 1e-12) & (groups[:, None] != groups[None, :]))
             if len(a):
                 yield _edges(ids[a], ids[b], cosines[a, b])
 
@@ -126,17 +129,22 @@ def _top(edges: DataFrame) -> DataFrame:
     return best.withColumn("place", place).where(F.col("place") <= NEIGHBOURS).drop("place")
 
 
-def neighbour_graph(vectors: DataFrame) -> DataFrame:
-    """NN-descent over distinct vectors (``id``, ``width``, ``vec``): ``id``, ``other``, ``cosine`` of the nearest ones."""
-    ordered = vectors.mapInArrow(_orders, "nth long, width long, code long, id long, vec binary")
+def neighbour_graph(vectors: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """NN-descent over distinct vectors: ``id``, ``other``, ``cosine`` of the nearest ones outside the own group.
+
+    ``vectors`` has ``id``, ``width``, ``group`` and ``vec``.  Vectors also meet at the neighbours in ``known``,
+    a graph from an earlier search, which leads from a neighbour in another group to those around it.
+    """
+    ordered = vectors.mapInArrow(_orders, "nth long, width long, code long, id long, group long, vec binary")
     ordered = ordered.repartitionByRange("nth", "width", "code", "id").sortWithinPartitions("nth", "width", "code", "id")
     graph = stored(_top(ordered.mapInArrow(_windows, EDGES)), "neighbours")
     total = vectors.count()
     for _ in range(ROUNDS):
         floors = graph.groupBy("id").agg(F.when(F.count("*") < NEIGHBOURS, -1.0).otherwise(F.min("cosine")).alias("floor"))
-        members = vectors.join(floors, "id")
-        met = graph.select(F.col("id").alias("hub"), F.col("other").alias("id")).union(graph.select(F.col("other").alias("hub"), "id")).distinct()
-        met = met.join(members, "id").select("hub", "width", "id", "floor", "vec")
+        members = vectors.join(floors, "id", "left").fillna(-1.0, ["floor"])
+        near = graph if known is None else graph.union(known)
+        met = near.select(F.col("id").alias("hub"), F.col("other").alias("id")).union(near.select(F.col("other").alias("hub"), "id"))
+        met = met.distinct().join(members, "id").select("hub", "width", "id", "group", "floor", "vec")
         found = met.repartition("hub").sortWithinPartitions("hub").mapInArrow(_shared_neighbour, EDGES)
         found = stored(found.distinct().join(graph.select("id", "other"), ["id", "other"], "left_anti"), "neighbours")
         moved = found.select("id").distinct().count()
@@ -146,6 +154,25 @@ def neighbour_graph(vectors: DataFrame) -> DataFrame:
     return graph
 
 
+def _grouped(vectors: DataFrame, roots: DataFrame) -> DataFrame:
+    """Vectors with the group that links have put them in so far."""
+    return vectors.join(roots.select(F.col("node").alias("id"), "root"), "id", "left").select("id", "width", F.coalesce("root", "id").alias("group"), "vec")
+
+
+def _join_groups(vectors: DataFrame, graph: DataFrame, found: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """Join groups by links that full lists hide: only a vector with nothing but links in its list can have more."""
+    while True:
+        full = found.where(F.col("cosine") >= threshold).groupBy("id").agg(F.count("*").alias("n")).where(F.col("n") >= NEIGHBOURS)
+        open_ones = stored(_grouped(vectors.join(full, "id", "left_semi"), roots), "full-lists")
+        if open_ones.select("group").distinct().limit(2).count() < 2:
+            return roots
+        found = neighbour_graph(open_ones, graph)
+        links = found.where(F.col("cosine") >= threshold).select("id", "other")
+        if links.isEmpty():
+            return roots
+        roots = connected_components(roots.union(links))
+
+
 def link_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = THRESHOLD) -> DataFrame:
     """Link vectors whose cosine reaches ``threshold`` and group them by links.
 
@@ -159,8 +186,10 @@ def link_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     distinct = packed.where("vec is not null").groupBy("vec").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     distinct = stored(distinct.withColumn("width", F.octet_length("vec").cast("long")), "distinct-vectors")
 
-    graph = neighbour_graph(distinct.select("id", "width", "vec"))
+    nodes = distinct.select("id", "width", "vec")
+    graph = neighbour_graph(nodes.withColumn("group", F.col("id")))
     roots = connected_components(graph.where(F.col("cosine") >= threshold).select("id", "other"))
+    roots = _join_groups(nodes, graph, graph, roots, threshold)
     placed = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
     sizes = placed.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = placed.join(sizes, "root").withColumnRenamed("node", "id").join(distinct, "id")
