@@ -44,6 +44,18 @@ def test_links_between_dense_clumps_count(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in rows} == {i: (n, 0) for i, n in enumerate(links.tolist())}
 
 
+def test_search_goes_on_until_the_audit_holds(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "ORDERS", 1)
+    monkeypatch.setattr(embedding_links, "ROUNDS", 0)
+    rng = np.random.default_rng(3)
+    base = rng.standard_normal((3000, 64))
+    x = np.r_[base, base + rng.standard_normal((3000, 64)) * 0.4]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum() - len(x)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert embedding_links.link_groups(rows).agg(F.sum("n_links")).first()[0] >= 0.97 * links > 0
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("html"))
     left = warc_fixity.warc_records(pages)

@@ -6,10 +6,14 @@ keeps its nearest ones, until hardly any list changes.  Links that reach the thr
 groups.  A list full of links may hide more of them, so lists grow to the whole group: its members are
 compared with each other in blocks, and every link inside a group counts.  Before that, vectors whose lists
 are full of links look for their nearest neighbours outside their own group, until no such link is left.
+
+An audit compares a sample of vectors with all others.  While it misses too many links, the search is repeated
+with twice as many new orders.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +26,12 @@ from txnscope.llm.components import connected_components
 
 THRESHOLD = 0.9
 NEIGHBOURS = 6
+#: Orders for up to ORDERS_SUFFICE vectors; more vectors get more, by the cube root of their number.
 ORDERS = 12
+ORDERS_SUFFICE = 20_000
+#: Vectors that the audit compares with all others, and the share of their links that must have been found.
+AUDITED = 2048
+RECALL = 0.99
 #: Vectors next to each other in an order that are compared, and the most that meet at a shared neighbour.
 WINDOW = 256
 ROUNDS = 4
@@ -53,18 +62,21 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], names=["vec_id", "vec"])
 
 
-def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each vector once per order, with the sides of 32 random hyperplanes it lies on."""
-    for batch in batches:
-        for table in runs_of(iter([batch]), ["width"], 4096):
-            x = _units(table)
-            planes = np.random.default_rng(x.shape[1]).standard_normal((x.shape[1], 32 * ORDERS))
-            sides = (x @ planes > 0).reshape(len(x), ORDERS, 32)
-            codes = sides @ (1 << np.arange(32, dtype=np.int64))
-            for k in range(ORDERS):
-                kept = [table.column(c).combine_chunks() for c in ("id", "group", "vec")]
-                columns = [np.full(len(x), k), _column(table, "width").astype(np.int64), codes[:, k], *kept]
-                yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["nth", "width", "code", "id", "group", "vec"])
+def _orders(orders: int, seed: int):
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each vector once per order, with the sides of 32 random hyperplanes it lies on."""
+        for batch in batches:
+            for table in runs_of(iter([batch]), ["width"], 4096):
+                x = _units(table)
+                planes = np.random.default_rng([x.shape[1], seed]).standard_normal((x.shape[1], 32 * orders))
+                sides = (x @ planes > 0).reshape(len(x), orders, 32)
+                codes = sides @ (1 << np.arange(32, dtype=np.int64))
+                for k in range(orders):
+                    kept = [table.column(c).combine_chunks() for c in ("id", "group", "vec")]
+                    columns = [np.full(len(x), k), _column(table, "width").astype(np.int64), codes[:, k], *kept]
+                    yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["nth", "width", "code", "id", "group", "vec"])
+
+    return order
 
 
 def _edges(ids: np.ndarray, others: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
@@ -129,16 +141,18 @@ def _top(edges: DataFrame) -> DataFrame:
     return best.withColumn("place", place).where(F.col("place") <= NEIGHBOURS).drop("place")
 
 
-def neighbour_graph(vectors: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, known: DataFrame | None = None, effort: int = 1) -> DataFrame:
     """NN-descent over distinct vectors: ``id``, ``other``, ``cosine`` of the nearest ones outside the own group.
 
     ``vectors`` has ``id``, ``width``, ``group`` and ``vec``.  Vectors also meet at the neighbours in ``known``,
     a graph from an earlier search, which leads from a neighbour in another group to those around it.
+    ``effort`` multiplies the number of orders, and each effort has orders of its own.
     """
-    ordered = vectors.mapInArrow(_orders, "nth long, width long, code long, id long, group long, vec binary")
+    total = vectors.count()
+    orders = effort * math.ceil(ORDERS * max(1.0, total / ORDERS_SUFFICE) ** (1 / 3))
+    ordered = vectors.mapInArrow(_orders(orders, effort), "nth long, width long, code long, id long, group long, vec binary")
     ordered = ordered.repartitionByRange("nth", "width", "code", "id").sortWithinPartitions("nth", "width", "code", "id")
     graph = stored(_top(ordered.mapInArrow(_windows, EDGES)), "neighbours")
-    total = vectors.count()
     for _ in range(ROUNDS):
         floors = graph.groupBy("id").agg(F.when(F.count("*") < NEIGHBOURS, -1.0).otherwise(F.min("cosine")).alias("floor"))
         members = vectors.join(floors, "id", "left").fillna(-1.0, ["floor"])
@@ -173,6 +187,30 @@ def _join_groups(vectors: DataFrame, graph: DataFrame, found: DataFrame, roots:
         roots = connected_components(roots.union(links))
 
 
+def _links_of(asked, threshold: float):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links of the audited vectors to others: each one that leaves its group, and on a self link the count of all."""
+        for batch in batches:
+            for table in runs_of(iter([batch]), ["width"], BLOCK):
+                if (width := table["width"][0].as_py()) in asked.value:
+                    ids, groups, x = _column(table, "id"), _column(table, "group"), _units(table)
+                    others, other_groups, y = asked.value[width]
+                    linked = (x @ y.T >= threshold) & (ids[:, None] != others[None, :])
+                    a, b = np.nonzero(linked & (groups[:, None] != other_groups[None, :]))
+                    yield pa.record_batch([np.r_[ids[a], ids[0]], np.r_[others[b], ids[0]], np.r_[np.zeros(len(a), np.int64), linked.sum()]], names=["id", "other", "n"])
+
+    return compare
+
+
+def _audit(vectors: DataFrame, threshold: float, seed: int) -> tuple[float, DataFrame]:
+    """Share of a sample's links that lie within groups, and the links that do not."""
+    sample = vectors.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(AUDITED).toArrow().sort_by("width")
+    asked = {t["width"][0].as_py(): (_column(t, "id"), _column(t, "group"), _units(t)) for t in runs_of(iter(sample.to_batches()), ["width"])}
+    links = stored(vectors.mapInArrow(_links_of(vectors.sparkSession.sparkContext.broadcast(asked), threshold), "id long, other long, n long"), "audit")
+    missed = links.where("id != other").select("id", "other")
+    return 1 - missed.count() / max(links.agg(F.sum("n")).first()[0] or 0, 1), missed
+
+
 def link_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = THRESHOLD) -> DataFrame:
     """Link vectors whose cosine reaches ``threshold`` and group them by links.
 
@@ -189,7 +227,17 @@ def link_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     nodes = distinct.select("id", "width", "vec")
     graph = neighbour_graph(nodes.withColumn("group", F.col("id")))
     roots = connected_components(graph.where(F.col("cosine") >= threshold).select("id", "other"))
-    roots = _join_groups(nodes, graph, graph, roots, threshold)
+    found, effort = graph, 1
+    while True:
+        roots = _join_groups(nodes, graph, found, roots, threshold)
+        recall, missed = _audit(_grouped(nodes, roots), threshold, effort)
+        if recall < 1:
+            roots = connected_components(roots.union(missed))
+        if recall >= RECALL:
+            break
+        effort *= 2
+        found = neighbour_graph(_grouped(nodes, roots), graph, effort)
+        roots = connected_components(roots.union(found.where(F.col("cosine") >= threshold).select("id", "other")))
     placed = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
     sizes = placed.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = placed.join(sizes, "root").withColumnRenamed("node", "id").join(distinct, "id")
