@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscope.llm import bpe, embedding_links, exact_dedup, html_text, language, license_scan, near_dups, packing, toxicity
+from txnscope.llm import bpe, embedding_links, exact_dedup, html_text, language, license_scan, near_dups, packing, quality, toxicity, vector_codes
 from txnscope.llm.common import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -75,6 +76,22 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     return trips.select("doc_id", n.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every embedding, its squared error and that of its label, with a digest of the codebooks."""
+    codes, books = vector_codes.encode_vectors(read_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("indexes", lambda i: F.lpad(F.lower(F.hex(i)), 2, "0")), "")
+    return vector_codes.with_label_errors(codes).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from three of four folds: their documents labelled good, and the rest without labels."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = quality.learn_quality(docs.where(_fold(4) != 2), labels.where(_fold(4) != 2))
+    scores = quality.score_quality(docs, model)
+    return scores.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, each named by its smallest id."""
     return near_dups.near_duplicates(read_table(spark, folder, "documents"))
