@@ -20,7 +20,8 @@ from txnscope.plans.scoring import tree_importance
 from txnscope.plans.triage import prediction_records, score_transactions_from, triage_table_from
 from txnscope.schema import RAW_INPUTS
 from txnscope.sources import sinks
-from txnscope.sources.storage import run_dir
+from txnscope.sources.published import PublishedTable
+from txnscope.sources.storage import report_dir, run_dir
 from txnscope.plans.profiling import HOURLY_RATES_SQL
 from txnscope.sources.tables import LABELLED_ROWS_SQL, labelled_rows, pairs_for, read_table, with_ctes
 
@@ -157,13 +158,19 @@ def json_records(records: DataFrame) -> DataFrame:
     )
 
 
-def write_triage_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Write the triage table as headered CSV and return the rows read back."""
+def write_triage_csv(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write the triage table as headered CSV in place of the last run's, and return the rows read back.
+
+    ``folder`` is a ``PublishedTable``, by default the lasting report folder ``triage_csv``.
+    """
     m = TR.load_model(spark, base, CHAMPION)
     table = triage_table_from(prediction_records(m, labelled_rows(spark, base)))
-    path = sinks.write_csv(table, f"{run_dir(spark, 'write_triage_csv')}/triage")
+    published = PublishedTable(spark, folder or report_dir(spark, "triage_csv"))
+    run = published.draft()
+    path = sinks.write_csv(table, published.path(run))
     schema = "transaction_id string, fraud_probability double, risk_level string, decision string, is_flagged boolean, top_reasons string"
     back = spark.read.schema(schema).option("header", True).csv(path)
+    published.commit(run, back.count(), replaces=True)
     return back.withColumn("top_reasons", F.coalesce("top_reasons", F.lit("")))
 
 
@@ -182,9 +189,12 @@ def write_results_json(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def write_metric_tables(spark: SparkSession, base: str) -> DataFrame:
-    """One parquet folder per report table; returns each table's row count."""
-    folder = run_dir(spark, "write_metric_tables")
+def write_metric_tables(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Put each report table in place of the last run's, in a folder of its own; returns the row counts.
+
+    The folders are ``PublishedTable``s under ``folder``, by default the lasting report folder ``metrics``.
+    """
+    folder = folder or report_dir(spark, "metrics")
     tables = {
         "evaluate_scores": EV.evaluate_scores(spark, base),
         "compare_policies": EV.compare_policies(spark, base),
@@ -192,8 +202,5 @@ def write_metric_tables(spark: SparkSession, base: str) -> DataFrame:
         "tree_importance": tree_importance(spark, base),
         "explainability_job": explainability_job(spark, base),
     }
-    counts = []
-    for name, df in tables.items():
-        path = sinks.write_parquet(df, f"{folder}/{name}")
-        counts.append((name, spark.read.parquet(path).count()))
+    counts = [(name, PublishedTable(spark, f"{folder}/{name}").replace(df).count()) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, n_rows long")

@@ -2,7 +2,8 @@
 
 Every job run gets a fresh folder, so a run never mixes its files with an
 earlier run's and nothing is ever deleted; readers take the folder the run
-returns.  The root is the session's ``spark.checkpoint.dir`` (or the context's
+returns.  Reports that each run replaces have one lasting folder (see
+``sources.published``).  The root is the session's ``spark.checkpoint.dir`` (or the context's
 checkpoint directory).  Only a local-mode session without one gets a private
 scratch root, since a machine-local folder is meaningless on a cluster.
 """
@@ -32,6 +33,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def report_dir(spark: SparkSession, report: str) -> str:
+    """The lasting folder of a report whose runs replace each other."""
+    return f"{shared_root(spark)}/txnscope/reports/{report}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
