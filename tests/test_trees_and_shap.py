@@ -112,6 +112,28 @@ def test_attributions_match_brute_force_and_add_up():
         assert base + phi[k].sum() == pytest.approx(margin, abs=1e-12)
 
 
+def test_long_paths_match_the_sum_over_all_sets():
+    # Twenty distinct features on one path: each set size has a closed weight, and sets are summed by dynamic programming.
+    rng = np.random.default_rng(1)
+    d, v = 20, 0.7
+    z, o = rng.random(d), rng.integers(0, 2, d).astype(float)
+    z[3] = 0.0
+    want = []
+    for i in range(d):
+        by_size = [1.0]
+        for j in range(d):
+            if j != i:
+                by_size = [a * z[j] + b * o[j] for a, b in zip([*by_size, 0.0], [0.0, *by_size])]
+        want.append(v * (o[i] - z[i]) * sum(c * math.factorial(s) * math.factorial(d - s - 1) / math.factorial(d) for s, c in enumerate(by_size)))
+    assert TS.path_attributions(o[None], z, v)[0] == pytest.approx(want, abs=1e-14)
+
+
+def test_deep_trees_match_brute_force(monkeypatch):
+    # With tables switched off every path takes the route of long ones.
+    monkeypatch.setattr(TS, "MAX_TABLE_FEATURES", 0)
+    test_attributions_match_brute_force_and_add_up()
+
+
 def test_with_shap_runs_in_spark(spark):
     model = small_model()
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(ROWS)], "txn_id long, a double, b double, c double")

@@ -8,16 +8,16 @@ split on j along the path.  With leaf value v and d distinct path features,
     phi_i = v · (o_i − z_i) · Σ_{S ⊆ D∖{i}} |S|!(d−|S|−1)!/d! · Π_{j∈S} o_j · Π_{j∉S∪{i}} z_j
 
 (Lundberg et al., 2020; the per-path form of Mitchell et al., "GPUTreeShap",
-2022).  A path has only 2^d patterns of o, so every leaf's attributions are
-tabulated once on the driver from the model, shipped with the task closure,
-and each batch looks them up by pattern index.  Rows never leave their
+2022).  A short path has few patterns of o, so its attributions are tabulated
+once on the driver, shipped with the task closure, and each batch looks them
+up by pattern index.  Longer paths are evaluated for the rows themselves, in
+polynomial time, so trees may have any depth.  Rows never leave their
 partition: there is no shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import factorial
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 from txnscope.operators.shipping import ship_by_value
 from txnscope.operators.trees import ScoringModel, ensemble_margin, pack_trees, visited_nodes
 
-MAX_PATH_FEATURES = 16
+#: Distinct features up to which a path's patterns are tabulated.
+MAX_TABLE_FEATURES = 8
 
 ship_by_value(__name__)
 
@@ -37,7 +38,9 @@ ship_by_value(__name__)
 class LeafPath:
     features: list[int]          # distinct input positions on the path
     steps: list[list[tuple[int, bool]]]  # per feature: (node index in the tree's inner list, went left)
-    table: np.ndarray            # (2^d, d) attributions per pattern
+    fractions: np.ndarray        # cover fraction z per feature
+    value: float
+    table: np.ndarray | None     # (2^d, d) attributions per pattern, for short paths
 
 
 @dataclass
@@ -48,24 +51,29 @@ class TreeTables:
     leaves: list[LeafPath]
 
 
+def path_attributions(o: np.ndarray, z: np.ndarray, v: float) -> np.ndarray:
+    """Attributions of a path's d features for rows of o (n x d, zeros and ones).
+
+    |S|!(d−|S|−1)!/d! is the integral of t^|S| (1−t)^(d−|S|−1) over 0 to 1, so the sum over all sets S is
+    the integral of Π_{j≠i} ((1−t) z_j + t o_j), a polynomial of degree d−1.  Gauss-Legendre quadrature
+    with (d+1)/2 points integrates it exactly: the work grows with d², not with 2^d.
+    """
+    n, d = o.shape
+    out = np.zeros((n, d))
+    for point, weight in zip(*np.polynomial.legendre.leggauss((d + 1) // 2), strict=True):
+        t = (point + 1) / 2
+        factors = (1 - t) * z + t * o
+        edge = np.ones((n, 1))
+        before = np.cumprod(np.hstack([edge, factors[:, :-1]]), axis=1)
+        after = np.cumprod(np.hstack([edge, factors[:, :0:-1]]), axis=1)[:, ::-1]
+        out += weight / 2 * before * after
+    return v * (o - z) * out
+
+
 def pattern_table(z: np.ndarray, v: float) -> np.ndarray:
     """Attributions of each path feature for every one of the 2^d patterns of o."""
     d = len(z)
-    patterns = np.arange(1 << d)
-    o = ((patterns[:, None] >> np.arange(d)[None, :]) & 1).astype(float)
-    weights = np.array([factorial(s) * factorial(d - s - 1) / factorial(d) for s in range(d)])
-    out = np.zeros((1 << d, d))
-    for i in range(d):
-        coef = np.zeros((1 << d, d))
-        coef[:, 0] = 1.0
-        for j in range(d):
-            if j == i:
-                continue
-            shifted = np.zeros_like(coef)
-            shifted[:, 1:] = coef[:, :-1] * o[:, j : j + 1]
-            coef = coef * z[j] + shifted
-        out[:, i] = v * (o[:, i] - z[i]) * (coef @ weights)
-    return out
+    return path_attributions(((np.arange(1 << d)[:, None] >> np.arange(d)) & 1).astype(float), z, v)
 
 
 def build_tables(model: ScoringModel, covers=None) -> list[TreeTables]:
@@ -92,10 +100,9 @@ def build_tables(model: ScoringModel, covers=None) -> list[TreeTables]:
                         z[f] = 1.0
                     steps[f].append((inner_index[inner_nid], went_left))
                     z[f] *= ratio
-                if len(feats) > MAX_PATH_FEATURES:
-                    raise ValueError(f"a path with {len(feats)} distinct features is too deep for tabulated TreeSHAP")
                 zs = np.array([z[f] for f in feats])
-                leaves.append(LeafPath(feats, [steps[f] for f in feats], pattern_table(zs, n.leaf_value)))
+                table = pattern_table(zs, n.leaf_value) if len(feats) <= MAX_TABLE_FEATURES else None
+                leaves.append(LeafPath(feats, [steps[f] for f in feats], zs, n.leaf_value, table))
                 return
             # A node that no background row reaches keeps its stored covers.
             weigh = cover if cover(n) > 0 else (lambda node: node.cover)
@@ -125,13 +132,14 @@ def attributions(tables: list[TreeTables], x: np.ndarray) -> np.ndarray:
         xs = x[:, t.inner_feature]
         left = np.where(missing[:, t.inner_feature], t.inner_missing_left[None, :], xs < t.inner_split[None, :])
         for leaf in t.leaves:
-            idx = np.zeros(n, dtype=np.int64)
-            for j, steps in enumerate(leaf.steps):
-                ok = np.ones(n, dtype=bool)
+            follows = np.ones((len(leaf.features), n), dtype=bool)
+            for ok, steps in zip(follows, leaf.steps, strict=True):
                 for k, went_left in steps:
                     ok &= left[:, k] if went_left else ~left[:, k]
-                idx |= ok.astype(np.int64) << j
-            phi[:, leaf.features] += leaf.table[idx]
+            if leaf.table is None:
+                phi[:, leaf.features] += path_attributions(follows.T.astype(float), leaf.fractions, leaf.value)
+            else:
+                phi[:, leaf.features] += leaf.table[(1 << np.arange(len(follows))) @ follows]
     return phi
 
 

@@ -105,16 +105,14 @@ def explainability_job(spark: SparkSession, base: str, model_name: str = CHAMPIO
     m = TR.load_model(spark, base, model_name)
     folder = run_dir(spark, "explainability_job")
     rows = labelled_rows(spark, base)
-    e = EX.explained(m, rows, ["txn_id", "Class"])
-    e_path = sinks.write_parquet(e, f"{folder}/attributions")
-    e = spark.read.parquet(e_path)
+    e = EX.explained(m, rows, [])
     spark.createDataFrame([(model_name, TS.expected_value(m))], "model_name string, base_value double").write.parquet(f"{folder}/base_value")
     shap = TS.shap_columns(m)
     imp = global_importance_from(m, e)
     imp_path = sinks.write_parquet(imp, f"{folder}/global_importance")
-    cases = flagged_cases_from(e.select("txn_id", "Class", "fraud_probability"), m.threshold)
+    cases = flagged_cases_from(TR.score(m, rows, ["txn_id", "Class"]), m.threshold).select("case_rank", "txn_id")
     names = m.feature_names
-    explained_cases = e.join(F.broadcast(cases.select("case_rank", "txn_id")), "txn_id").select(
+    explained_cases = EX.explained(m, rows.join(F.broadcast(cases), "txn_id"), ["case_rank", "txn_id"]).select(
         "case_rank",
         "txn_id",
         "fraud_probability",
@@ -136,7 +134,9 @@ def batch_triage_job(spark: SparkSession, base: str, model_name: str = CHAMPION)
     records = spark.read.parquet(rec_path)
     sinks.write_csv(triage_table_from(records), f"{folder}/triage_csv")
     sinks.write_json(json_records(records), f"{folder}/predictions_json")
-    again = prediction_records(PS.load_model(spark.newSession(), bundle), rows).select("transaction_id", F.col("decision").alias("_d"))
+    back = PS.load_model(spark.newSession(), bundle)
+    decision = R.decision(F.col("fraud_probability"), F.lit(back.threshold), F.lit(back.resolved_review_threshold))
+    again = TR.score(back, rows, ["txn_id"]).select(F.col("txn_id").cast("string").alias("transaction_id"), decision.alias("_d"))
     diff = records.join(again, "transaction_id", "full").where(~F.col("decision").eqNullSafe(F.col("_d"))).limit(1).count()
     if diff:
         raise ValueError("reloaded bundle changed decisions")
