@@ -91,6 +91,26 @@ def test_exact_neighbours_match_brute_force_across_blocks(rows):
         assert [nb for _, nb in sorted(got[q])] == nbs
 
 
+def test_far_blocks_are_skipped_and_equal_rows_not_compared_pairwise(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(0, 100, (12, 4))
+    x = np.concatenate([np.repeat(centres, 40, 0) + rng.normal(0, 1, (480, 4)), np.full((200, 4), 500.0)])
+    inputs = ["a", "b", "c", "d"]
+    pos = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)], "row_id long, a double, b double, c double, d double")
+    local = [tuple(r) for r in pos.where("row_id < 480").collect()]
+    want = brute_knn(local, 3)
+    got: dict[int, list[tuple]] = {}
+    for r in SM.nearest_neighbours(pos, inputs, 3, "row_id", len(x), block_rows=20).collect():
+        got.setdefault(r["q"], []).append((r["nn_rank"], r["nb"], r["dist"]))
+    assert all([nb for _, nb, _ in sorted(got[q])] == nbs for q, nbs in want.items())
+    assert all(len(got[q]) == 3 and all(d == 0 for _, _, d in got[q]) for q in range(480, 680))
+    own = SM.search_own_blocks(pos, inputs, 3, "row_id", len(x), block_rows=20)
+    n_blocks = own.select("_block").distinct().count()
+    searched = own.selectExpr("row_id", "size(_search) AS n").collect()
+    assert sum(r["n"] for r in searched) < 0.25 * len(x) * (n_blocks - 1)
+    assert all(r["n"] == 0 for r in searched if r["row_id"] >= 480)
+
+
 def test_approximate_search_is_exact_within_one_block(rows):
     pos = rows.where("Class = 1").select("row_id", *INPUTS)
     n = pos.count()
@@ -107,13 +127,16 @@ def test_smote_rows_lie_between_a_positive_and_a_neighbour(rows, approximate):
     assert len(synth) == int(np.floor(0.1 * n_neg - n_pos))
     assert out.where("NOT is_synthetic").count() == rows.count()
     assert out.select("row_id").distinct().count() == out.count()
-    pos = np.array([list(r) for r in rows.where("Class = 1").select(*INPUTS).collect()])
+    local = [tuple(r) for r in rows.where("Class = 1").select("row_id", *INPUTS).collect()]
+    pos, place = np.array([r[1:] for r in local]), {r[0]: i for i, r in enumerate(local)}
+    exact = brute_knn(local, 5)
+    near = [list(range(len(local))) if approximate else [place[nb] for nb in exact[r[0]]] for r in local]
     for r in synth:
         v = np.array([r[c] for c in INPUTS])
-        # The point lies on some segment between two positives: distance to the nearest segment is ~0.
+        # The point lies on a segment between a positive and one of its nearest: distance to the nearest segment is ~0.
         best = np.inf
-        for a in pos:
-            d = pos - a
+        for i, a in enumerate(pos):
+            d = pos[near[i]] - a
             denom = (d * d).sum(1)
             t = np.clip(np.where(denom > 0, ((v - a) * d).sum(1) / np.where(denom > 0, denom, 1), 0), 0, 1)
             best = min(best, float(np.min(np.linalg.norm(a + t[:, None] * d - v, axis=1))))

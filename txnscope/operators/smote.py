@@ -1,10 +1,10 @@
 """SMOTE oversampling with an exact or an approximate k-nearest-neighbour search.
 
-Exact search: positives are numbered in seeded-hash order and cut into blocks
-of at most ``block_rows``.  Every (query block, candidate block) pair is one
-cogroup task that keeps only each query's k best candidates, so no task holds
-more than two blocks and no all-pairs table is ever materialised; a final
-per-query top-k merges the blocks.  The work is quadratic in the positives.
+Exact search: positives gather around pivots, in blocks of about ``block_rows``.
+Each block is searched first.  The triangle inequality then tells which other
+blocks can hold nearer rows, and only such pairs of blocks are compared, each in
+one task that keeps only each query's k best candidates.  Where positives form
+clusters, most pairs are skipped; where they don't, the work stays quadratic.
 
 Approximate search, for minorities too large for that: positives are ordered
 along a few seeded random projections and cut into consecutive blocks of
@@ -34,6 +34,8 @@ ship_by_value(__name__)
 
 BLOCK_ROWS = 4096
 PROJECTIONS = 4
+#: Cells whose pivots and radii every task gets: a few megabytes.  Beyond, blocks grow instead.
+MAX_CELLS = 4096
 
 
 def block_topk(q: pd.DataFrame, c: pd.DataFrame, inputs: list[str], id_col: str, k: int) -> pd.DataFrame:
@@ -68,20 +70,72 @@ def block_topk(q: pd.DataFrame, c: pd.DataFrame, inputs: list[str], id_col: str,
     return pd.DataFrame({"q": qid[rows[keep]], "nb": cid[cols[keep]], "dist": exact[keep]})
 
 
+def search_own_blocks(pos: DataFrame, inputs: list[str], k: int, id_col: str, n_pos: int, seed: int = 42, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Every row with its block, its nearest rows inside the block, and the other blocks that may hold nearer ones.
+
+    Columns: the id, ``inputs``, ``_block``, ``_near`` (nb, dist) and ``_search``.  Rows form cells around
+    pivots chosen by hash.  A row in another cell is at least as far away as that cell's pivot less its
+    radius, so cells where this reaches the k-th distance already found are skipped.  Equally near rows of
+    other blocks change nothing, so a cell of equal rows, cut into several blocks, is not compared with itself.
+    """
+    rows_each = max(block_rows, -(-n_pos // MAX_CELLS))
+    n_cells = -(-n_pos // rows_each)
+    first = pos.orderBy(F.xxhash64(F.lit(seed), F.lit("knn-pivot"), F.col(id_col)), id_col).limit(n_cells)
+    pivots = np.array([list(r) for r in first.select(*inputs).collect()], dtype=float).reshape(-1, len(inputs))
+
+    def distances(x: np.ndarray) -> np.ndarray:
+        return np.stack([np.sqrt(((x - p) ** 2).sum(1)) for p in pivots], 1)
+
+    def place(batches):
+        for pdf in batches:
+            d = distances(pdf[inputs].to_numpy(dtype=float))
+            yield pdf.assign(_cell=d.argmin(1), _far=d.min(1))
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pos.select(id_col, *inputs).schema)
+    placed = pos.select(id_col, *inputs).mapInPandas(place, f"{schema}, _cell long, _far double").checkpoint()
+    cells = {r["_cell"]: r for r in placed.groupBy("_cell").agg(F.count(F.lit(1)).alias("n"), F.max("_far").alias("radius")).collect()}
+    radius = np.array([cells[c]["radius"] if c in cells else 0.0 for c in range(n_cells)])
+    blocks = np.array([-(-cells[c]["n"] // rows_each) if c in cells else 0 for c in range(n_cells)])
+    start = np.cumsum(blocks) - blocks
+    place_of = F.array(*[F.lit(int(v)) for v in start])[F.col("_cell").cast("int")]
+    width = F.array(*[F.lit(int(max(v, 1))) for v in blocks])[F.col("_cell").cast("int")]
+    blocked = placed.withColumn("_block", place_of + F.pmod(F.xxhash64(F.lit(seed), F.lit("knn-block"), F.col(id_col)), width).cast("int"))
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        found = block_topk(pdf, pdf, inputs, id_col, k).groupby("q")
+        near = {q: list(zip(g["nb"], g["dist"], strict=True)) for q, g in found}
+        mine = [near.get(q, []) for q in pdf[id_col]]
+        kth = np.array([n[-1][1] if len(n) == k else np.inf for n in mine])
+        least = distances(pdf[inputs].to_numpy(dtype=float)) - radius
+        own = int(pdf["_block"].iloc[0])
+        todo = (least * (1 - 1e-9) < kth[:, None]) & (blocks > 0)
+        ids = [[b for c in np.flatnonzero(row) for b in range(start[c], start[c] + blocks[c]) if b != own] for row in todo]
+        return pdf[[id_col, *inputs, "_block"]].assign(_near=[[{"nb": nb, "dist": d} for nb, d in n] for n in mine], _search=ids)
+
+    return blocked.groupBy("_block").applyInPandas(search, f"{schema}, _block int, _near array<struct<nb:long,dist:double>>, _search array<int>").checkpoint()
+
+
 def nearest_neighbours(pos: DataFrame, inputs: list[str], k: int, id_col: str, n_pos: int, seed: int = 42, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """(query id, neighbour id, distance, nn_rank 1..k) among the rows of ``pos`` (self excluded)."""
-    n_blocks = max(1, math.ceil(n_pos / block_rows))
-    idx = rank_by_hash(pos, [], seed, "knn-block", id_col, n_pos).withColumn("_blk", F.pmod(F.col("rank") - 1, F.lit(n_blocks)).cast("int"))
-    blocks = F.sequence(F.lit(0), F.lit(n_blocks - 1))
-    queries = idx.select(F.col("_blk").alias("qb"), F.explode(blocks).alias("cb"), id_col, *inputs)
-    cands = idx.select(F.explode(blocks).alias("qb"), F.col("_blk").alias("cb"), id_col, *inputs)
+    """(query id, neighbour id, distance, nn_rank 1..k) among the rows of ``pos`` (self excluded).
+
+    Each block's rows meet only those blocks that may hold nearer ones, one pair of blocks to a task.
+    Of equally near rows in one block the smaller id counts.
+    """
+    shared_root(pos.sparkSession)
+    own = search_own_blocks(pos, inputs, k, id_col, n_pos, seed, block_rows)
+    queries = own.select(F.col("_block").alias("qb"), F.explode("_search").alias("cb"), id_col, *inputs)
+    pairs = queries.select("qb", "cb").distinct()
+    candidates = own.select(F.col("_block").alias("cb"), id_col, *inputs).join(pairs, "cb")
+    # New names, as both sides of the cogroup come from one table.
+    candidates = candidates.select(*(F.col(c).alias(c) for c in candidates.columns))
 
     def topk(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         return block_topk(q, c, inputs, id_col, k)
 
-    found = queries.groupBy("qb", "cb").cogroup(cands.groupBy("qb", "cb")).applyInPandas(topk, "q long, nb long, dist double")
+    elsewhere = queries.groupBy("qb", "cb").cogroup(candidates.groupBy("qb", "cb")).applyInPandas(topk, "q long, nb long, dist double")
+    inside = own.select(F.col(id_col).alias("q"), F.inline("_near"))
     w = Window.partitionBy("q").orderBy("dist", "nb")
-    return found.withColumn("nn_rank", F.row_number().over(w)).where(F.col("nn_rank") <= k)
+    return inside.unionByName(elsewhere).withColumn("nn_rank", F.row_number().over(w)).where(F.col("nn_rank") <= k)
 
 
 def approximate_neighbours(
