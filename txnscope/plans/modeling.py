@@ -25,11 +25,12 @@ from txnscope.operators import quality as Q
 from txnscope.operators import sampling as S
 from txnscope.operators import trees as TR
 from txnscope.operators.features import fit_scaler
+from txnscope.operators.leafwise import fit_leafwise
 from txnscope.operators.smote import smote
 from txnscope.persistence import save_model
 from txnscope.schema import MODEL_INPUTS
 from txnscope.sources import sinks
-from txnscope.sources.storage import run_dir
+from txnscope.sources.storage import run_dir, shared_root
 from txnscope.sources.tables import LABELLED_ROWS_SQL, labelled_rows, with_ctes
 
 SEED = 42
@@ -266,9 +267,12 @@ def fit_boosted_depthwise(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_boosted_leafwise(spark: SparkSession, base: str) -> DataFrame:
-    folder = run_dir(spark, "fit_boosted_leafwise")
-    m = _fit_boosted(spark, labelled_rows(spark, base), B.LEAFWISE, "gbt_leafwise_fit", f"{folder}/spark_model")
-    save_model(spark, m, f"{folder}/model")
+    """Node table of an unweighted ensemble grown leaf by leaf, up to 31 leaves a tree; the model is saved."""
+    shared_root(spark)
+    rows = labelled_rows(spark, base)
+    scaler = fit_scaler(rows)
+    m = fit_leafwise(with_inputs(rows, scaler, ["Class"]), MODEL_INPUTS, scaler, "gbt_leafwise_fit")
+    save_model(spark, m, f"{run_dir(spark, 'fit_boosted_leafwise')}/model")
     return node_table_df(spark, m)
 
 
