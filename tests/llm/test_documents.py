@@ -158,6 +158,38 @@ def test_license_phrases_and_notices(spark):
     assert [m["label"] for m in got[2]["matches"]] == ["cc-by-nc"]
 
 
+def test_notices_of_other_licences_and_loose_words_are_not_taken_for_one(spark):
+    texts = {
+        "Released under the Apache license.": [],
+        "The album was released under the new label, and the critics wanted the license back.": [],
+        "Licensed under CC BY 4.0.": ["cc-by"],
+        "Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
+        "Licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by"],
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["cc-by-nc"],
+        "Released " + "word " * 20 + "under the MIT " + "word " * 20 + "license": [],
+        "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.": ["apache", "mit"],
+        "Licensed under CC BY 4.0.\n\nLicensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
+    }
+    got = {r["doc_id"]: sorted(m["label"] for m in r["matches"]) for r in license_scan.scan_licenses(table(spark, list(texts))).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_notices_equal_a_search_of_every_run_of_words(spark):
+    notices = {"x": ["alpha beta GAMMA delta epsilon"], "y": ["beta ZETA eta", "ZETA THETA iota kappa alpha beta"]}
+    rng = random.Random(9)
+    words = sorted({w.lower() for texts in notices.values() for t in texts for w in t.split()}) + ["other", "more"]
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randint(1, 25))) for _ in range(300)]
+    got = {r["doc_id"]: {m["label"] for m in r["matches"]} for r in license_scan.scan_licenses(table(spark, texts), notices=notices).collect()}
+    for i, text in enumerate(texts):
+        here, want = text.split(), set()
+        for label, wordings in notices.items():
+            for wording in wordings:
+                every, telling, n = set(wording.lower().split()), {w.lower() for w in wording.split() if w.isupper()}, len(wording.split())
+                runs = [set(here[a : a + n + n // 4]) & every for a in range(len(here))]
+                want |= {label for run in runs if telling <= run and len(run) >= 0.8 * len(every)}
+        assert got[i] == want, text
+
+
 def test_wrapped_notices_are_found_with_their_lines(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files"
     bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n#\n# are met:"

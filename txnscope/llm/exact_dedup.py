@@ -4,7 +4,7 @@ Every input partition becomes one run: a row for each distinct text with the bes
 copies, in digest order.  In each round sixteen neighbouring runs meet, cut into slices of the
 digest space so that one round's merge spreads over the cluster, and the merge keeps the best id and
 the summed count of every digest.  A text that fills a third of the corpus is one row of each run, so
-it never gathers in one task.  The winners then go back down to the runs, which name their members.
+its documents never gather in one merge.  The winners then go back down to the runs, which name their members.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.common import stored
+from txnscope.llm.common import numbered, stored
 
 FAN_IN = 16
 KEY_BYTES = 48
@@ -109,7 +109,12 @@ def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep
     )
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """The documents with one of each group of equal texts, in their own columns; rows without an id go."""
-    stay = copies(docs, id_col, text_col, keep).where("kept").select(F.col("doc_id").alias("_stays")).distinct()
-    return docs.join(stay, docs[id_col] == stay["_stays"], "left_semi")
+def drop_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents with the first row of each group of equal texts, in their own columns.
+
+    Rows are told apart by a stored key, so documents without an id stay unless they are copies, and of
+    repeated rows one stays.
+    """
+    rows, key = numbered(docs)
+    stay = copies(rows, key, text_col).where("kept").select(F.col("doc_id").alias("_stays"))
+    return rows.join(stay, rows[key] == stay["_stays"], "left_semi").drop(key)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -23,7 +23,7 @@ from txnscope.llm.common import text_chunks
 from txnscope.llm.labelled_pages import labelled_pages
 
 STATES = ("page", "content", "boilerplate")
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(>|\Z)""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|=)*)(>|\Z)""", re.S)
 _HINT = re.compile(r"""\b(class|id|role|hidden|style|data-state|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 #: Elements whose content is never shown as text.
@@ -58,6 +58,7 @@ class Page:
 def parse_page(source: str) -> Page:
     """Read HTML as browsers do where it matters here: implied end tags, stray end tags, cut-off ends."""
     page, stack, text = Page(), [("", 0)], []
+    places: dict[str, list[int]] = defaultdict(list)  # of the open elements of each name, in the stack
     at = links = unshown = 0
 
     def add(looks: list[str], state: str | None) -> int:
@@ -77,14 +78,16 @@ def parse_page(source: str) -> Page:
             page.blocks.append((node, block))
             page.sizes[node] += len(block)
 
-    def close(names: frozenset[str] | set[str], fence: set[str]) -> None:
-        for k in range(len(stack) - 1, 0, -1):
-            if stack[k][0] in names:
-                flush()
-                del stack[k:]
-                return
-            if stack[k][0] in fence:
-                return
+    def innermost(names: set[str]) -> int:
+        return max((places[n][-1] for n in names if places[n]), default=0)
+
+    def close(names: set[str], fence: set[str]) -> None:
+        """Close the innermost element with one of the names, and all inside it, unless a fence lies between."""
+        at = innermost(names)
+        if at and at >= innermost(fence):
+            flush()
+            while len(stack) > at:
+                places[stack.pop()[0]].pop()
 
     while at < len(source):
         tag = _TOKEN.search(source, at)
@@ -130,6 +133,7 @@ def parse_page(source: str) -> Page:
                     looks += {w.lower() for w in _WORD.findall(value)}
                 elif key.lower() == "hidden" or value.lower() == "true" or re.search(r"display\s*:\s*none", value):
                     looks.append("<hidden>")
+            places[name].append(len(stack))
             stack.append((name, add(looks, state)))
     flush()
     for node, looks in enumerate(page.looks):

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.common import runs_of, stored, text_chunks, texts_of
+from txnscope.llm.common import numbered, runs_of, stored, text_chunks, texts_of
 from txnscope.llm.components import connected_components
 from txnscope.llm.words import Words, hash_words, mix, shingles
 
@@ -319,7 +319,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return out.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce(F.col("class_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """The documents with one of each group of near-duplicates, in their own columns; rows without an id go."""
-    stay = near_duplicates(docs, id_col, text_col, threshold).where("kept").select(F.col("doc_id").alias("_stays")).distinct()
-    return docs.join(stay, docs[id_col] == stay["_stays"], "left_semi")
+def drop_near_duplicates(docs: DataFrame, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The documents with the first row of each group of near-duplicates, in their own columns.
+
+    Rows are told apart by a stored key, so documents without an id stay unless they are near copies.
+    """
+    rows, key = numbered(docs)
+    stay = near_duplicates(rows, key, text_col, threshold).where("kept").select(F.col("doc_id").alias("_stays"))
+    return rows.join(stay, rows[key] == stay["_stays"], "left_semi").drop(key)

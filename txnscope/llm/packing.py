@@ -18,12 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscope.llm.bpe import read_vocabulary, share_vocabulary
+from txnscope.llm.bpe import codec_of, read_vocabulary, share_vocabulary
 from txnscope.llm.common import stored, text_chunks
 
 SEQUENCE_LENGTH = 2048
 #: The token that ends every document.
 END = 0
+#: Characters from which on a text goes through this library's own codec: tiktoken fails on a run of a million spaces.
+LONG_TEXT = 1 << 19
 #: The byte-level split, with possessive repeats.
 _SPLIT = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
@@ -104,7 +106,8 @@ def _cutter(shared, capacity: int):
                 raw, rows = data.tobytes(), []
                 for i in range(hi - lo):
                     text = raw[offsets[i] : offsets[i + 1]].decode("utf-8", "replace")
-                    tokens = np.append(encoder.encode_to_numpy(text, allowed_special="all"), END).astype(kind)
+                    found = encoder.encode_to_numpy(text, allowed_special="all") if len(text) < LONG_TEXT else np.frombuffer(codec_of(shared.value).encode([text])[0], "<u4")
+                    tokens = np.append(found, END).astype(kind)
                     first = (len(tokens) - 1) % capacity + 1
                     bounds = [0, *range(first, len(tokens) + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
