@@ -16,7 +16,7 @@ from txnscope.llm.queries import vocabulary_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones teach: null, empty or letterless texts and noise."""
+    """Drop texts without letters, null and empty ones included, and texts in scripts that no labelled document uses."""
     return language.drop_undetermined(docs, language.learn_profiles(docs))
 
 
@@ -26,12 +26,12 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of equal texts."""
+    """Keep the first row of each group of equal texts."""
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates."""
+    """Keep the first row of each group of near-duplicates."""
     return near_dups.drop_near_duplicates(docs)
 
 
