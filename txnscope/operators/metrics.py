@@ -42,7 +42,11 @@ def threshold_curve(
     Also carries ``pos`` (positives at exactly t), ``n_pos`` and ``n_neg`` for
     later aggregates.
     """
-    counts = score_counts(pairs, keys, label, score)
+    return curve_from_counts(score_counts(pairs, keys, label, score), keys, rows_per_bucket)
+
+
+def curve_from_counts(counts: DataFrame, keys: list[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """The curve from ``score_counts``: positives and negatives (``pos``, ``neg``) per group and ``threshold``."""
     rt = running_totals(counts, keys, "threshold", ["pos", "neg"], descending=True, rows_per_bucket=rows_per_bucket)
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     n_pos, n_neg = F.col("total_pos"), F.col("total_neg")
