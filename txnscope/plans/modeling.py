@@ -158,11 +158,12 @@ def cheapest_alert_threshold(spark: SparkSession, base: str) -> DataFrame:
     rows = _validated(spark, base)
     split, train, test = _split(rows)
     m = fit_logistic_model(train)
-    pairs = scored_pairs(m, test, "logistic")
+    folder = run_dir(spark, "cheapest_alert_threshold")
+    pairs = spark.read.parquet(sinks.write_parquet(scored_pairs(m, test, "logistic"), f"{folder}/test_scores"))
     table = PL.compare_policies(pairs, ["model"]).select(
         "policy", "threshold", "precision", "recall", "f1", "total_cost", "tp", "fp", "fn", "tn"
     )
-    out = sinks.write_parquet(table, f"{run_dir(spark, 'cheapest_alert_threshold')}/policy_table")
+    out = sinks.write_parquet(table, f"{folder}/policy_table")
     split.unpersist()
     return spark.read.parquet(out)
 
