@@ -122,6 +122,10 @@ def nearest_neighbours(pos: DataFrame, inputs: list[str], k: int, id_col: str, n
     Of equally near rows in one block the smaller id counts.
     """
     shared_root(pos.sparkSession)
+    w = Window.partitionBy("q").orderBy("dist", "nb")
+    if n_pos <= block_rows:
+        alone = pos.select(id_col, *inputs).groupBy().applyInPandas(lambda pdf: block_topk(pdf, pdf, inputs, id_col, k), "q long, nb long, dist double")
+        return alone.withColumn("nn_rank", F.row_number().over(w))
     own = search_own_blocks(pos, inputs, k, id_col, n_pos, seed, block_rows)
     queries = own.select(F.col("_block").alias("qb"), F.explode("_search").alias("cb"), id_col, *inputs)
     pairs = queries.select("qb", "cb").distinct()
@@ -134,7 +138,6 @@ def nearest_neighbours(pos: DataFrame, inputs: list[str], k: int, id_col: str, n
 
     elsewhere = queries.groupBy("qb", "cb").cogroup(candidates.groupBy("qb", "cb")).applyInPandas(topk, "q long, nb long, dist double")
     inside = own.select(F.col(id_col).alias("q"), F.inline("_near"))
-    w = Window.partitionBy("q").orderBy("dist", "nb")
     return inside.unionByName(elsewhere).withColumn("nn_rank", F.row_number().over(w)).where(F.col("nn_rank") <= k)
 
 
