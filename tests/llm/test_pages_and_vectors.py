@@ -56,6 +56,19 @@ def test_search_goes_on_until_the_audit_holds(spark, monkeypatch):
     assert embedding_links.link_groups(rows).agg(F.sum("n_links")).first()[0] >= 0.97 * links > 0
 
 
+def test_dense_group_hides_no_lost_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "ORDERS", 1)
+    monkeypatch.setattr(embedding_links, "ROUNDS", 0)
+    rng = np.random.default_rng(4)
+    base = rng.standard_normal((3000, 64))
+    x = np.r_[base, base + rng.standard_normal((3000, 64)) * 0.4, rng.standard_normal(64) + rng.standard_normal((700, 64)) * 0.1]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = ((unit @ unit.T >= 0.9).sum(1) - 1)[:6000]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = embedding_links.link_groups(rows).where("vec_id < 6000").agg(F.sum("n_links")).first()[0]
+    assert found >= 0.97 * links.sum() > 0
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("html"))
     left = warc_fixity.warc_records(pages)
