@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnscope.operators import trees as TR
 from txnscope.plans.scoring import boosted_scores_sql
-from txnscope.schema import RAW_INPUTS, REQUEST_SCHEMA
+from txnscope.schema import RAW_INPUTS, REQUEST_SCHEMA, TIMED_REQUEST_SCHEMA
 from txnscope.sources import requests as RQ
 from txnscope.sources.storage import run_dir
 from txnscope.sources.tables import table_path
 from txnscope.streaming import scoring as ST
+from txnscope.streaming import timed
 
 CHAMPION = "gbt_depth4"
 
@@ -47,6 +48,27 @@ def hourly_decisions_stream(spark: SparkSession, base: str) -> DataFrame:
     return ST.latest_counts(spark, ST.hourly_decisions_stream(spark, m, ST.requests_source(base), folder))
 
 
+def decision_windows_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Decisions per hour of payment, published once when the hour closes, and late requests apart.
+
+    The second run restarts from the checkpoint and must add nothing.
+    """
+    m = TR.load_model(spark, base, CHAMPION)
+    folder, source = run_dir(spark, "decision_windows_stream"), (base.rstrip("/"), "timed_requests.parquet")
+    timed.publish_hours(spark, m, source, folder)
+    timed.publish_hours(spark, m, source, folder)
+    requests = spark.read.schema(TIMED_REQUEST_SCHEMA).parquet(table_path(base, "timed_requests"))
+    return timed.hours_so_far(spark, m, requests, folder)
+
+
+def card_runs_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of quick payments on one card, as made to test a stolen one; the second run restarts and must add nothing."""
+    m = TR.load_model(spark, base, CHAMPION)
+    folder, source = run_dir(spark, "card_runs_stream"), (base.rstrip("/"), "timed_requests.parquet")
+    timed.store_decided(spark, m, source, folder)
+    return timed.card_runs(spark.read.parquet(timed.store_decided(spark, m, source, folder)))
+
+
 def _field_sql(c: str) -> str:
     kind = f"json_type(payload, '$.\"{c}\"')"
     return (

@@ -40,6 +40,17 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+TIMED_REQUEST_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("happened_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("card_id", T.LongType()),
+        T.StructField("merchant_id", T.LongType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
+
 REASON_TYPE = T.StructType(
     [
         T.StructField("feature", T.StringType()),
