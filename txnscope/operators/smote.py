@@ -38,9 +38,11 @@ PROJECTIONS = 4
 MAX_CELLS = 4096
 
 
-def block_topk(q: pd.DataFrame, c: pd.DataFrame, inputs: list[str], id_col: str, k: int) -> pd.DataFrame:
+def block_topk(q: pd.DataFrame, c: pd.DataFrame, inputs: list[str], id_col: str, k: int, earlier: str | None = None) -> pd.DataFrame:
     """The k nearest candidate rows of every query row (self excluded), ties by smaller id.
 
+    With a column ``earlier``, only candidates with a smaller value there count.
+
     The expanded form |x|² + |y|² − 2x·y finds, per query, every candidate
     within rounding distance of its k-th smallest value; those few get exact
     distances and are ordered by (distance, id), so equal points are chosen
@@ -56,6 +58,8 @@ def block_topk(q: pd.DataFrame, c: pd.DataFrame, inputs: list[str], id_col: str,
     qid = q[id_col].to_numpy()
     cid = c[id_col].to_numpy()
     d2[qid[:, None] == cid[None, :]] = np.inf
+    if earlier:
+        d2[c[earlier].to_numpy()[None, :] >= q[earlier].to_numpy()[:, None]] = np.inf
     m = min(k, xc.shape[0])
     kth = np.partition(d2, m - 1, axis=1)[:, m - 1]
     slack = 1e-9 * (sq[:, None] + sc[None, :] + 1.0)

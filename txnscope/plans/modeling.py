@@ -318,6 +318,53 @@ def oof_evaluation(spark: SparkSession, base: str) -> DataFrame:
     return MT.evaluate(oof.withColumn("pool", F.lit("all")), ["pool"]).select("n", "n_positives", "ap", "best_f1", "best_threshold", "recall_at_p80")
 
 
+BLOCK_SECONDS = 21_600
+BLOCK_SCORES = "block long, txn_id long, label int, score double"
+
+
+def walk_forward(spark: SparkSession, rows: DataFrame, folder: str, profile: B.BoostingProfile = B.DEPTHWISE, parallelism: int = 4) -> DataFrame:
+    """Test each six-hour block of transactions with a model and threshold learned from earlier blocks alone.
+
+    Returns one row per tested block; the scores of all tested rows are written to ``folder``.  Blocks before
+    which not both classes occur are left out.
+    """
+    finite = F.abs("Time") < float("inf")
+    blocks = rows.where(finite).withColumn("block", F.floor(F.col("Time") / BLOCK_SECONDS)).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = sorted(blocks.groupBy("block").agg(F.count("*").alias("n"), F.count_if(F.col("Class") == 1).alias("pos")).collect())
+    tested, n, pos = [], 0, 0
+    for size in sizes:
+        if 0 < pos < n:
+            tested.append((size["block"], n))
+        n, pos = n + size["n"], pos + size["pos"]
+
+    def one(block: int, n_train: int) -> tuple[int, int, float]:
+        past = blocks.where(F.col("block") < block)
+        m = _fit_boosted(spark, past, profile, f"before_{block}", f"{folder}/before_{block}")
+        threshold, _ = policy_threshold(scored_pairs(m, past, "m"), "max_f1")
+        scores = TR.score(m, blocks.where(F.col("block") == block), ["block", "txn_id", "Class"])
+        sinks.write_parquet(scores.select("block", "txn_id", F.col("Class").alias("label"), F.col("fraud_probability").alias("score")), f"{folder}/test_scores/{block}")
+        return block, n_train, threshold
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fits = list(pool.map(lambda t: one(*t), tested))
+    blocks.unpersist()
+    written = [f"{folder}/test_scores/{block}" for block, _ in tested]
+    scores = spark.read.schema(BLOCK_SCORES).parquet(*written) if written else spark.createDataFrame([], BLOCK_SCORES)
+    fitted = spark.createDataFrame(fits, "block long, n_train long, threshold double")
+    ap = MT.threshold_curve(scores, ["block"]).groupBy("block").agg(MT.ap_column().alias("ap"))
+    fraud, flagged = F.col("label") == 1, F.col("score") >= F.col("threshold")
+    counts = {"n_test": F.lit(True), "n_fraud": fraud, "tp": fraud & flagged, "fp": ~fraud & flagged, "tn": ~fraud & ~flagged, "fn": fraud & ~flagged}
+    out = scores.join(F.broadcast(fitted), "block").groupBy("block", "n_train", "threshold").agg(*[F.count_if(c).alias(k) for k, c in counts.items()])
+    cost = (PL.COST_FN * F.col("fn") + PL.COST_FP * F.col("fp")).cast("double").alias("total_cost")
+    return out.join(ap, "block", "left").select("block", "n_train", "n_test", "n_fraud", "ap", "threshold", "tp", "fp", "tn", "fn", cost)
+
+
+def walk_forward_job(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the boosted model and its threshold hold over time: train on the past, test on the next six hours."""
+    folder = run_dir(spark, "walk_forward_job")
+    return spark.read.parquet(sinks.write_parquet(walk_forward(spark, labelled_rows(spark, base), folder), f"{folder}/blocks"))
+
+
 def oof_policy_job(spark: SparkSession, base: str) -> DataFrame:
     """Tune the alert policies on out-of-fold scores of the training rows and report them on the test rows.
 
