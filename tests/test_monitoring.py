@@ -139,3 +139,11 @@ def test_runs_go_on_across_hours(spark):
     requests = spark.createDataFrame(rows + rows[:50], names)
     got = {(*tuple(r)[:5], round(r["total_amount"], 4), r["n_flagged"]) for r in timed.card_runs(requests).collect()}
     assert got == runs_by_hand(requests.dropDuplicates(["request_id"]).toPandas())
+
+
+def test_card_runs_are_the_same_from_a_table_of_several_files(spark, sf0001, tmp_path):
+    for name in ("model_registry", "model_trees"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    spark.read.parquet(table_path(sf0001, "timed_requests")).repartition(3).write.parquet(table_path(str(tmp_path), "timed_requests"))
+    got, want = (sorted(map(tuple, streams.card_runs_stream(spark, base).select("card_id", "first_at", "n_requests").collect())) for base in (str(tmp_path), sf0001))
+    assert got == want and got
