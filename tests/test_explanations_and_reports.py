@@ -6,8 +6,10 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from txnscope.operators import trees as TR
+from txnscope.operators import treeshap as TS
 from txnscope.plans import explaining, jobs, modeling, profiling, scoring, triage
 from txnscope.sources.tables import labelled_rows
 
@@ -77,6 +79,15 @@ def test_narratives_have_three_lines_of_what_counts(spark, sf0001, known):
         assert all(f in lines[1] for f, _ in drivers) and (not protective or protective[0][0] in lines[2])
 
 
+def test_narratives_of_rows_without_a_protective_factor(spark, sf0001, monkeypatch):
+    m, e = explaining._explained(spark, sf0001)
+    raised = e.limit(5).withColumns({c: F.abs(c) for c in TS.shap_columns(m)})
+    monkeypatch.setattr(explaining, "_explained", lambda *_: (m, raised))
+    got = explaining.explanation_narrative(spark, sf0001).collect()
+    assert len(got) == 5
+    assert all(r["top_protective"] is None and r["narrative"].endswith("protective factor: none.") for r in got)
+
+
 def test_waterfalls_rise_in_size(spark, sf0001, known):
     got = {}
     for r in explaining.waterfall_rows(spark, sf0001).collect():
