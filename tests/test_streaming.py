@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnscope.operators import trees as TR
+from txnscope.plans import streams
 from txnscope.schema import RAW_INPUTS, REQUEST_SCHEMA
+from txnscope.sources.tables import table_path
 from txnscope.streaming import scoring as ST
 
 
@@ -61,3 +63,18 @@ def test_decision_counts_stream_totals_match(spark, sf0001, request_folder):
     target = ST.decision_counts_stream(spark, model, (request_folder, None), out, max_files=1)
     counts = {r["decision"]: r["n"] for r in ST.latest_counts(spark, target).collect()}
     assert sum(counts.values()) == 9
+
+
+@pytest.fixture(scope="module")
+def in_files(spark, sf0001) -> str:
+    """The tables with the requests stored as a folder of files."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("model_registry", "model_trees"):
+        os.symlink(f"{sf0001}/{name}.parquet", f"{folder}/{name}.parquet")
+    spark.read.parquet(table_path(sf0001, "score_requests")).repartition(3).write.parquet(table_path(folder, "score_requests"))
+    return folder
+
+
+def test_hourly_decisions_are_the_same_from_a_table_of_several_files(spark, sf0001, in_files):
+    got, want = (sorted(map(tuple, streams.hourly_decisions_stream(spark, base).collect()), key=str) for base in (in_files, sf0001))
+    assert got == want and got
