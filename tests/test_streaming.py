@@ -83,3 +83,8 @@ def test_hourly_decisions_are_the_same_from_a_table_of_several_files(spark, sf00
 def test_every_request_of_a_table_of_several_files_is_scored(spark, sf0001, in_files):
     got, want = (sorted(r["request_id"] for r in streams.score_stream(spark, base).select("request_id").collect()) for base in (in_files, sf0001))
     assert got == want and got
+
+
+def test_running_counts_are_the_same_from_a_table_of_several_files(spark, sf0001, in_files):
+    got, want = (sorted(map(tuple, streams.triage_counts_stream(spark, base).collect())) for base in (in_files, sf0001))
+    assert got == want and got
