@@ -204,3 +204,23 @@ def test_empty_tables_give_empty_results(spark):
     docs = table(spark, ["x"]).limit(0)
     assert exact_dedup.copies(docs).count() == near_dups.near_duplicates(docs).count() == 0
     assert packing.pack_documents(docs, VOCABULARY).count() == license_scan.scan_licenses(docs).count() == 0
+
+
+def test_every_place_similar_to_a_notice_is_found(spark):
+    notices = {"x": ["alpha beta GAMMA delta epsilon"], "y": ["beta ZETA eta", "ZETA THETA iota kappa alpha beta"]}
+    rng = random.Random(4)
+    words = sorted({w.lower() for texts in notices.values() for t in texts for w in t.split()}) + ["other"]
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randint(1, 60))) for _ in range(300)]
+    texts += ["alpha beta delta epsilon", "alpha beta gamma delta epsilon " * 3]
+    got = {r["doc_id"]: r for r in license_scan.scan_licenses(table(spark, texts), notices=notices).collect()}
+    for i, text in enumerate(texts):
+        here = text.split()
+        for label, wordings in notices.items():
+            for wording in wordings:
+                every, n = set(wording.lower().split()), len(wording.split())
+                for a in range(len(here)):
+                    run = here[a : a + n + n // 4]
+                    if here[a] in every and len(set(run) & every) >= 0.8 * len(every):
+                        assert any(m["label"] == label and m["first_word"] < a + len(run) and m["last_word"] >= a for m in got[i]["similar"]), text
+    assert [(m["label"], m["share"]) for m in got[300]["similar"]] == [("x", 0.8)] and not got[300]["matches"]
+    assert [(m["first_word"], m["last_word"]) for m in got[301]["matches"]] == [(0, 4), (5, 9), (10, 14)]

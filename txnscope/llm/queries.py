@@ -98,7 +98,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """Licences that every document names or carries a notice of."""
+    """Licences that every document names or carries a notice of, and those whose notices it resembles."""
     scan = license_scan.scan_licenses(read_table(spark, folder, "documents"))
     base, added = F.col("places")["label"], F.col("matches")["label"]
     starts = F.col("places")["at"].cast("array<long>")
@@ -112,4 +112,6 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(base, added)), ",").alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(share).alias("score"),
+        F.size("similar").cast("long").alias("n_similar"),
+        F.array_join(F.array_sort(F.array_distinct(F.col("similar")["label"])), ",").alias("similar_labels"),
     )
