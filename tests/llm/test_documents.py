@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -224,3 +225,20 @@ def test_every_place_similar_to_a_notice_is_found(spark):
                         assert any(m["label"] == label and m["first_word"] < a + len(run) and m["last_word"] >= a for m in got[i]["similar"]), text
     assert [(m["label"], m["share"]) for m in got[300]["similar"]] == [("x", 0.8)] and not got[300]["matches"]
     assert [(m["first_word"], m["last_word"]) for m in got[301]["matches"]] == [(0, 4), (5, 9), (10, 14)]
+
+
+def test_candidate_pairs_grow_with_the_documents_not_with_their_square(spark):
+    n = 300
+    sketch, profile = np.arange(near_dups.SAMPLES, dtype=np.uint32), np.full(near_dups.PARTS, 10, np.uint32)
+    ids, visits = np.arange(n), np.arange(n) > 0
+
+    def named(best_only: bool) -> list[tuple[int, int]]:
+        pairs = []
+        for key in near_dups.band_keys(sketch)[0]:
+            columns = {"band": np.full(n, key), "block": np.zeros(n, np.int32), "id": ids, "root": ids, "visits": visits, "sketch": [sketch.tobytes()] * n, "profile": [profile.tobytes()] * n}
+            for found in near_dups._rivals(0.8, best_only)(iter([pa.record_batch(columns)])):
+                pairs += zip(found["a"].to_pylist(), found["b"].to_pylist(), strict=True)
+        return pairs
+
+    assert 0 < len(named(best_only=True)) < n
+    assert sorted(named(best_only=False)) == [(a, b) for a in range(n) for b in range(a)]

@@ -173,15 +173,21 @@ def _sketcher(shared):
     return sketch
 
 
+def band_keys(sketches: np.ndarray) -> np.ndarray:
+    """A key for each band of each sketch, made of the band's samples."""
+    drawn = sketches.reshape(-1, BANDS, ROWS)
+    key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), drawn.shape[:2]).copy()
+    for k in range(ROWS):
+        key = mix(key * np.uint64(0xD6E8FEB86659FD93) + drawn[:, :, k])
+    return key.view(np.int64)
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each band of each sketch, keyed by the band's samples."""
+    """A row for each band of each sketch."""
     for batch in batches:
         if len(batch):
-            drawn = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(len(batch), BANDS, ROWS)
-            key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(batch), BANDS)).copy()
-            for k in range(ROWS):
-                key = mix(key * np.uint64(0xD6E8FEB86659FD93) + drawn[:, :, k])
-            yield pa.record_batch([np.repeat(batch.column(0).to_numpy(), BANDS), key.reshape(-1).view(np.int64)], names=["id", "band"])
+            keys = band_keys(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32))
+            yield pa.record_batch([np.repeat(batch.column(0).to_numpy(), BANDS), keys.reshape(-1)], names=["id", "band"])
 
 
 def _similar(shared, threshold: float):
@@ -219,7 +225,8 @@ def _rivals(threshold: float, best_only: bool):
     """Within one block of a band, pairs from different groups that may be similar enough.
 
     ``visits`` marks documents outside the band's main group, which are compared with the whole block.
-    With ``best_only`` each of them names its likeliest partner in every other group, not all partners.
+    A pair is named once: in the first band that both share, and in the first block if both visit all of them.
+    With ``best_only`` each visitor names only its likeliest partner, so the pairs grow with the documents.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +234,11 @@ def _rivals(threshold: float, best_only: bool):
             ids, roots = table.column("id").to_numpy(), table.column("root").to_numpy()
             sketches, profiles = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32).reshape(len(table), -1) for c in ("sketch", "profile"))
             totals = profiles.sum(1, dtype=np.float64)
-            guests = np.flatnonzero(table.column("visits").to_numpy(zero_copy_only=False))
+            keys = band_keys(sketches)
+            band, block = table.column("band")[0].as_py(), table.column("block")[0].as_py()
+            earlier = keys[:, : int((keys[0] == band).argmax())]
+            visits = table.column("visits").to_numpy(zero_copy_only=False)
+            guests = np.flatnonzero(visits)
             for lo in range(0, len(guests), 64):
                 g = guests[lo : lo + 64]
                 agree = np.zeros((len(g), len(ids)), np.int16)
@@ -235,6 +246,9 @@ def _rivals(threshold: float, best_only: bool):
                     agree += sketches[g, k][:, None] == sketches[None, :, k]
                 x, y = np.nonzero((agree >= LEAST_AGREEING) & (roots[g][:, None] != roots[None, :]))
                 x = g[x]
+                once = ~visits[y] | ((block == 0) & (best_only | (x < y)))
+                once[once] = (earlier[x[once]] != earlier[y[once]]).all(1)
+                x, y = x[once], y[once]
                 near = np.minimum(totals[x], totals[y]) >= threshold * np.maximum(totals[x], totals[y])
                 x, y = x[near], y[near]
                 most = np.concatenate([np.minimum(profiles[x[i : i + 4096]], profiles[y[i : i + 4096]]).sum(1, dtype=np.float64) for i in range(0, len(x), 4096)] or [totals[:0]])
@@ -242,9 +256,9 @@ def _rivals(threshold: float, best_only: bool):
                 near = bound >= threshold
                 x, y, bound = x[near], y[near], bound[near]
                 if best_only and len(x):
-                    order = np.lexsort((-bound, roots[y], x))
+                    order = np.lexsort((-bound, x))
                     x, y = x[order], y[order]
-                    first = np.r_[True, (x[1:] != x[:-1]) | (roots[y][1:] != roots[y][:-1])]
+                    first = np.r_[True, x[1:] != x[:-1]]
                     x, y = x[first], y[first]
                 yield pa.record_batch([np.maximum(ids[x], ids[y]), np.minimum(ids[x], ids[y])], names=["a", "b"])
 
