@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,3 +144,14 @@ def test_smote_rows_lie_between_a_positive_and_a_neighbour(rows, approximate):
             t = np.clip(np.where(denom > 0, ((v - a) * d).sum(1) / np.where(denom > 0, denom, 1), 0), 0, 1)
             best = min(best, float(np.min(np.linalg.norm(a + t[:, None] * d - v, axis=1))))
         assert best < 1e-9
+
+
+def test_a_full_block_is_searched_in_little_memory():
+    rng = np.random.default_rng(3)
+    inputs = [f"x{i}" for i in range(31)]
+    block = pd.DataFrame(rng.standard_normal((4096, 31)), columns=inputs).assign(row_id=range(4096))
+    tracemalloc.start()
+    found = SM.block_topk(block, block, inputs, "row_id", 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 5 * 4096 and peak < 100 * 2**20

@@ -34,6 +34,8 @@ ship_by_value(__name__)
 
 BLOCK_ROWS = 4096
 PROJECTIONS = 4
+#: Distances that a task works out at a time: 8 MB, and a few times that for what is made of them.
+PAIRS_AT_ONCE = 1 << 20
 #: Cells whose pivots and radii every task gets: a few megabytes.  Beyond, blocks grow instead.
 MAX_CELLS = 4096
 
@@ -54,24 +56,25 @@ def block_topk(q: pd.DataFrame, c: pd.DataFrame, inputs: list[str], id_col: str,
     xq = q[inputs].to_numpy(dtype=float)
     xc = c[inputs].to_numpy(dtype=float)
     sq, sc = (xq * xq).sum(1), (xc * xc).sum(1)
-    d2 = sq[:, None] + sc[None, :] - 2.0 * xq @ xc.T
     qid = q[id_col].to_numpy()
     cid = c[id_col].to_numpy()
-    d2[qid[:, None] == cid[None, :]] = np.inf
-    if earlier:
-        d2[c[earlier].to_numpy()[None, :] >= q[earlier].to_numpy()[:, None]] = np.inf
     m = min(k, xc.shape[0])
-    kth = np.partition(d2, m - 1, axis=1)[:, m - 1]
-    slack = 1e-9 * (sq[:, None] + sc[None, :] + 1.0)
-    rows, cols = np.nonzero((d2 <= kth[:, None] + slack) & np.isfinite(d2))
-    if rows.size == 0:
-        return empty
-    exact = np.sqrt(((xq[rows] - xc[cols]) ** 2).sum(1))
-    order = np.lexsort((cid[cols], exact, rows))
-    rows, cols, exact = rows[order], cols[order], exact[order]
-    first = np.searchsorted(rows, rows, side="left")
-    keep = (np.arange(rows.size) - first) < m
-    return pd.DataFrame({"q": qid[rows[keep]], "nb": cid[cols[keep]], "dist": exact[keep]})
+    step = max(1, PAIRS_AT_ONCE // len(xc))
+    found = []
+    for some in (slice(i, i + step) for i in range(0, len(xq), step)):
+        d2 = sq[some, None] + sc[None, :] - 2.0 * xq[some] @ xc.T
+        d2[qid[some, None] == cid[None, :]] = np.inf
+        if earlier:
+            d2[c[earlier].to_numpy()[None, :] >= q[earlier].to_numpy()[some, None]] = np.inf
+        kth = np.partition(d2, m - 1, axis=1)[:, m - 1]
+        slack = 1e-9 * (sq[some, None] + sc[None, :] + 1.0)
+        rows, cols = np.nonzero((d2 <= kth[:, None] + slack) & np.isfinite(d2))
+        exact = np.sqrt(((xq[some][rows] - xc[cols]) ** 2).sum(1))
+        order = np.lexsort((cid[cols], exact, rows))
+        rows, cols, exact = rows[order], cols[order], exact[order]
+        keep = np.arange(rows.size) - np.searchsorted(rows, rows, side="left") < m
+        found.append(pd.DataFrame({"q": qid[some][rows[keep]], "nb": cid[cols[keep]], "dist": exact[keep]}))
+    return pd.concat(found, ignore_index=True)
 
 
 def search_own_blocks(pos: DataFrame, inputs: list[str], k: int, id_col: str, n_pos: int, seed: int = 42, block_rows: int = BLOCK_ROWS) -> DataFrame:
