@@ -14,6 +14,7 @@ from tests.oracle import check
 from txnscope.operators import trees as TR
 from txnscope.operators.calibration import isotonic_rates
 from txnscope.operators.drift import distribution_distance
+from txnscope.operators.ordering import range_bounds, spread, with_bucket
 from txnscope.plans import monitoring, streams, triage
 from txnscope.plans.quality import stored_model_audit
 from txnscope.schema import TIMED_REQUEST_SCHEMA
@@ -147,3 +148,18 @@ def test_card_runs_are_the_same_from_a_table_of_several_files(spark, sf0001, tmp
     spark.read.parquet(table_path(sf0001, "timed_requests")).repartition(3).write.parquet(table_path(str(tmp_path), "timed_requests"))
     got, want = (sorted(map(tuple, streams.card_runs_stream(spark, base).select("card_id", "first_at", "n_requests").collect())) for base in (str(tmp_path), sf0001))
     assert got == want and got
+
+
+def test_more_values_are_compared_in_more_tasks(spark):
+    def tasks(n: int) -> int:
+        values = spark.range(n).select(F.col("id").cast("double").alias("value"))
+        bounds = range_bounds(values, "value", 1000)
+        return spread(with_bucket(values, "value", bounds), ["_bucket"], bounds).rdd.getNumPartitions()
+
+    assert tasks(40_000) >= 4 * tasks(10_000) - 4 >= 36
+
+
+def test_drift_is_the_same_in_any_number_of_buckets(spark):
+    rows = spark.range(3000).select((F.col("id") % 701).cast("double").alias("a"), F.when(F.col("id") % 3 > 0, -F.col("id") / 7).alias("b"))
+    one, many = (sorted(map(tuple, distribution_distance(rows, rows.where("a > 90 or b < -200"), ["a", "b"], n).collect())) for n in (1 << 20, 100))
+    assert one == many and one[0][4] > 0

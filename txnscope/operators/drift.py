@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.operators.ordering import ROWS_PER_BUCKET, running_totals
+from txnscope.operators.ordering import ROWS_PER_BUCKET, range_bounds, running_totals, spread, with_bucket
 
 
 def _values(df: DataFrame, fields: list[str], is_left: bool) -> DataFrame:
@@ -26,12 +26,14 @@ def distribution_distance(left: DataFrame, right: DataFrame, fields: list[str],
     ``distance`` is the largest gap between the shares of values at or below a number (Kolmogorov-Smirnov).  It
     and the medians are null where a side has no values.
     """
-    both = _values(left, fields, True).union(_values(right, fields, False))
-    counts = both.groupBy("field", "value").agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
-    totals = running_totals(counts.where("value is not null"), ["field"], "value", ["left", "right"], rows_per_bucket=rows_per_bucket)
+    both = _values(left, fields, True).union(_values(right, fields, False)).where("value is not null")
+    bounds = range_bounds(both, "value", rows_per_bucket)
+    placed = spread(with_bucket(both, "value", bounds), ["field", "_bucket"], bounds)
+    counts = placed.groupBy("field", "_bucket", "value").agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
+    totals = running_totals(counts, ["field"], "value", ["left", "right"], bounds=bounds)
     gap = F.abs(F.col("cum_left") / F.nullif("total_left", F.lit(0)) - F.col("cum_right") / F.nullif("total_right", F.lit(0)))
     found = totals.groupBy("field").agg(F.max("total_left").alias("n_left"), F.max("total_right").alias("n_right"), F.max(gap).alias("distance"), _median("left").alias("left_median"), _median("right").alias("right_median"))
-    nulls = counts.where("value is null").groupBy("field").agg(F.sum("right").alias("n_null"))
+    nulls = _values(right, fields, False).where("value is null").groupBy("field").agg(F.count("*").alias("n_null"))
     named = left.sparkSession.createDataFrame([(f,) for f in fields], "field string").join(found, "field", "left").join(nulls, "field", "left")
     known = F.col("distance").isNotNull()
     return named.select(
