@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from txnscope.operators import boosting as B
 from txnscope.operators import trees as TR
+from txnscope.plans import modeling
+from txnscope.schema import RAW_INPUTS
 
 INPUTS = ["a", "b", "c"]
 
@@ -37,3 +39,18 @@ def test_models_fitted_together_share_their_passes_and_equal_those_fitted_alone(
             assert [(n.feature, n.split) for n in got.values()] == [(n.feature, n.split) for n in want.values()]
             assert [n.leaf_value for n in got.values() if n.is_leaf] == pytest.approx([n.leaf_value for n in want.values() if n.is_leaf], rel=1e-4)
             assert all(n.cover == pytest.approx(got[n.left].cover + got[n.right].cover) for n in got.values() if not n.is_leaf)
+
+
+def test_models_that_learn_from_the_same_rows_share_one_copy_of_them(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    y = np.arange(400) % 5 == 0
+    values = rng.normal(size=(400, len(RAW_INPUTS))) + 1.5 * y[:, None]
+    train = spark.createDataFrame([(*map(float, v), int(t)) for v, t in zip(values, y)], [*RAW_INPUTS, "Class"])
+    copies, real = [], B.fit_together
+    monkeypatch.setattr(B, "fit_together", lambda rows, *a, **b: copies.append(rows.count()) or real(rows, *a, **b))
+    profiles = {"deep": B.BoostingProfile(n_trees=3), "plain": B.leafwise(n_trees=2)}
+    together = modeling.fit_boosted({name: (profile, train) for name, profile in profiles.items()})
+    assert copies == [400]
+    for name, profile in profiles.items():
+        alone = modeling.fit_boosted({name: (profile, train)})[name]
+        assert together[name].trees == alone.trees and together[name].base_margin == alone.base_margin
