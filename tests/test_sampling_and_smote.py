@@ -155,3 +155,14 @@ def test_a_full_block_is_searched_in_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(found) == 5 * 4096 and peak < 100 * 2**20
+
+
+def test_a_full_block_of_equal_rows_is_searched_in_little_memory():
+    inputs = [f"c{i}" for i in range(31)]
+    block = pd.DataFrame(np.ones((SM.BLOCK_ROWS, len(inputs))), columns=inputs).assign(row_id=range(SM.BLOCK_ROWS))
+    tracemalloc.start()
+    found = SM.block_topk(block, block, inputs, "row_id", 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 5 * SM.BLOCK_ROWS and (found["dist"] == 0).all()
+    assert peak < 150_000_000

@@ -36,6 +36,8 @@ BLOCK_ROWS = 4096
 PROJECTIONS = 4
 #: Distances that a task works out at a time: 8 MB, and a few times that for what is made of them.
 PAIRS_AT_ONCE = 1 << 20
+#: Pairs whose rows are held side by side at a time.  Where many rows are equal, most pairs are about as near as the k-th.
+EXACT_AT_ONCE = 1 << 15
 #: Cells whose pivots and radii every task gets: a few megabytes.  Beyond, blocks grow instead.
 MAX_CELLS = 4096
 
@@ -69,7 +71,8 @@ def block_topk(q: pd.DataFrame, c: pd.DataFrame, inputs: list[str], id_col: str,
         kth = np.partition(d2, m - 1, axis=1)[:, m - 1]
         slack = 1e-9 * (sq[some, None] + sc[None, :] + 1.0)
         rows, cols = np.nonzero((d2 <= kth[:, None] + slack) & np.isfinite(d2))
-        exact = np.sqrt(((xq[some][rows] - xc[cols]) ** 2).sum(1))
+        parts = (slice(i, i + EXACT_AT_ONCE) for i in range(0, max(1, rows.size), EXACT_AT_ONCE))
+        exact = np.concatenate([np.sqrt(((xq[some][rows[part]] - xc[cols[part]]) ** 2).sum(1)) for part in parts])
         order = np.lexsort((cid[cols], exact, rows))
         rows, cols, exact = rows[order], cols[order], exact[order]
         keep = np.arange(rows.size) - np.searchsorted(rows, rows, side="left") < m
